@@ -86,17 +86,23 @@ def valid_log_records(logs: DataFrame) -> DataFrame:
     return kept.dropDuplicates(["log_id"])
 
 
-def last_field_sizes(logs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Counted requests by their last field: ``log_id, *keep, host, size``.
+def last_field_sizes_of_unique(logs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Counted requests by their last field, for rows already unique by log_id.
 
     A last field ``-`` counts as size 0, an optional sign and digits as its 64-bit value; any other
-    line (empty, cut after the protocol, ``12K`` ...) is not counted.
+    line (empty, cut after the protocol, ``12K`` ...) is not counted.  Output:
+    ``log_id, *keep, host, size``.
     """
     fields = positional_fields(F.col("line"))
     last = F.element_at(fields, -1)
     size = F.when(last == F.lit("-"), F.lit(0).cast("bigint")).otherwise(parse_int64(last))
     sized = logs.select("log_id", *keep, field(fields, HOST_FIELD).alias("host"), size.alias("size"))
-    return sized.where(F.col("size").isNotNull()).dropDuplicates(["log_id"])
+    return sized.where(F.col("size").isNotNull())
+
+
+def last_field_sizes(logs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Counted requests by their last field, one row per log_id: ``log_id, *keep, host, size``."""
+    return last_field_sizes_of_unique(logs, keep).dropDuplicates(["log_id"])
 
 
 def reject_last_field(logs: DataFrame) -> DataFrame:
