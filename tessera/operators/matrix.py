@@ -8,8 +8,8 @@ product of the summed entries equals the sum of the products of the raw ones.
 
 The dense product multiplies a tall left matrix by a right matrix with a fixed number of rows and
 columns.  The right operand is small by construction (at most ``inner x width`` values, checked), so
-it is folded into the plan as constants and every left row becomes its output row in one narrow,
-code-generated projection: no shuffle, no join.
+it is folded into the plan as a constant and every left row becomes its output cells in one narrow
+projection: no shuffle, no join.
 """
 
 from __future__ import annotations
@@ -138,18 +138,18 @@ def collect_small_matrix(spark: SparkSession, right: DataFrame, inner: int, widt
 def dense_product(left: DataFrame, right_matrix: list[list[int]], inner: int, width: int) -> DataFrame:
     """``L x R`` for every valid left row and every column ``1..width``: ``i, j, v``.
 
-    Each output value is a sum of products of the row's values with constants of ``R`` (zero terms
-    are left out), evaluated in generated code; the ``width`` values of a row are then exploded.
+    The columns of ``R`` become one constant array of arrays in the plan; each left row is combined
+    with every column by a dot product of arrays, and the ``width`` values of the row are exploded.
+    The work is a narrow projection of the left rows: no shuffle and no join.
     """
     values = dense_values(left, inner)
-    vals = F.col("vals")
-    sums = []
-    for j in range(width):
-        terms = [F.get(vals, k) * F.lit(right_matrix[k][j]).cast("bigint")
-                 for k in range(inner) if right_matrix[k][j] != 0]
-        total = F.lit(0).cast("bigint")
-        for term in terms:
-            total = total + term
-        sums.append(total)
-    cells = values.select(F.col("row_no").alias("i"), F.posexplode(F.array(*sums)).alias("pos", "v"))
+    columns = F.array(*(F.array(*(F.lit(right_matrix[k][j]).cast("bigint") for k in range(inner)))
+                        for j in range(width)))
+
+    def dot(column: Column) -> Column:
+        products = F.zip_with(F.col("vals"), column, lambda x, r: x * r)
+        return F.aggregate(products, F.lit(0).cast("bigint"), lambda acc, t: acc + t)
+
+    cells = values.select(F.col("row_no").alias("i"),
+                          F.posexplode(F.transform(columns, dot)).alias("pos", "v"))
     return cells.select("i", (F.col("pos") + 1).cast("bigint").alias("j"), "v")
