@@ -1,0 +1,68 @@
+"""Readers for raw text and CSV files, producing the same row shapes as the input tables.
+
+``read_text_lines`` turns text files into one row per line with the file name, the 1-based line number
+and the byte offset of the line in its file (the key a line-oriented text reader assigns).  Spark's text
+source gives neither number, so they are rebuilt from the scan: rows of one file split keep their order
+within the task that reads them, so ``(file, split start, position in task)`` orders the lines.  Lines
+are numbered inside each split with a window over that split only, and each split's first number and
+offset come from a running sum over the small table of per-split totals, so no task ever holds more
+than one split of a file.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+
+def read_text_lines(spark: SparkSession, paths: str | Sequence[str], keep_cr: bool = False) -> DataFrame:
+    """Lines of the text files under ``paths``: ``file, line_no, offset, line``.
+
+    Lines end at LF.  ``offset`` counts the bytes of all earlier lines including their terminators, so a
+    CRLF file gets the same offsets as any line reader; the CR before an LF is removed from ``line``
+    unless ``keep_cr`` is set.
+    """
+    if isinstance(paths, str):
+        paths = [paths]
+    raw = spark.read.option("lineSep", "\n").text(list(paths))
+    scanned = raw.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("seq"),
+        F.col("value"))
+    in_split = Window.partitionBy("file", "split").orderBy("seq")
+    earlier_in_split = in_split.rowsBetween(Window.unboundedPreceding, -1)
+    sized = scanned.withColumn("bytes", (F.octet_length("value") + 1).cast("bigint"))
+    numbered = sized.select(
+        "file", "split", "value",
+        F.row_number().over(in_split).cast("bigint").alias("rank"),
+        F.coalesce(F.sum("bytes").over(earlier_in_split), F.lit(0)).cast("bigint").alias("within"))
+    totals = sized.groupBy("file", "split").agg(F.count(F.lit(1)).alias("lines"),
+                                                F.sum("bytes").alias("size"))
+    earlier_splits = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select(
+        "file", "split",
+        F.coalesce(F.sum("lines").over(earlier_splits), F.lit(0)).cast("bigint").alias("first_line"),
+        F.coalesce(F.sum("size").over(earlier_splits), F.lit(0)).cast("bigint").alias("first_byte"))
+    line = F.col("value") if keep_cr else F.regexp_replace("value", "\r$", "")
+    return numbered.join(starts, ["file", "split"]).select(
+        "file",
+        (F.col("first_line") + F.col("rank")).alias("line_no"),
+        (F.col("first_byte") + F.col("within")).alias("offset"),
+        line.alias("line"))
+
+
+def read_csv_table(spark: SparkSession, paths: str | Sequence[str], schema: str,
+                   header: bool = True) -> DataFrame:
+    """A CSV file read with a declared schema: the header line is skipped, fields are bound by
+    position and spaces around every field are removed before conversion."""
+    if isinstance(paths, str):
+        paths = [paths]
+    return (spark.read.schema(schema)
+            .option("header", str(header).lower())
+            .option("ignoreLeadingWhiteSpace", "true")
+            .option("ignoreTrailingWhiteSpace", "true")
+            .option("mode", "PERMISSIVE")
+            .csv(list(paths)))

@@ -1,0 +1,58 @@
+"""Raw text and CSV readers: exact round trips, including files cut into many splits and CRLF ends."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from tessera.sources.files import read_csv_table, read_text_lines
+
+
+@pytest.fixture()
+def small_splits(spark):
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "97b")
+    yield
+    spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def _expected(path: str, data: bytes):
+    rows, offset = [], 0
+    pieces = data.split(b"\n")
+    if pieces and pieces[-1] == b"":
+        pieces = pieces[:-1]
+    for number, piece in enumerate(pieces, start=1):
+        text = piece.decode("utf-8")
+        rows.append((path, number, offset, text[:-1] if text.endswith("\r") else text))
+        offset += len(piece) + 1
+    return rows
+
+
+def test_text_lines_round_trip_over_many_splits(spark, scratch, small_splits):
+    # Made-up files: one long file with CRLF ends, non-ASCII text and empty lines, one without a final LF.
+    first = "".join(f"line {i} {'é' * (i % 4)} {'x' * (i % 17)}\r\n" if i % 5 else "\n"
+                    for i in range(300)).encode("utf-8")
+    second = "αβγ\n\nlast line without end".encode("utf-8")
+    paths = {}
+    for name, data in (("one.txt", first), ("two.txt", second)):
+        path = os.path.join(scratch, name)
+        with open(path, "wb") as handle:
+            handle.write(data)
+        paths[name] = (path, data)
+    df = read_text_lines(spark, scratch)
+    assert spark.read.text(paths["one.txt"][0]).rdd.getNumPartitions() > 10
+    got = {}
+    for r in df.collect():
+        got.setdefault(os.path.basename(r.file), []).append((r.line_no, r.offset, r.line))
+    for name, (path, data) in paths.items():
+        want = [(n, o, t) for _, n, o, t in _expected(path, data)]
+        assert sorted(got[name]) == want
+
+
+def test_csv_reader_trims_and_skips_header(spark, scratch):
+    path = os.path.join(scratch, "salaries.csv")
+    with open(path, "w", encoding="utf-8") as handle:
+        handle.write("rank,discipline,salary\n Prof , B,139750\nAsstProf,A , \n")
+    rows = read_csv_table(spark, path, "rank string, discipline string, salary double").collect()
+    assert [tuple(r) for r in rows] == [("Prof", "B", 139750.0), ("AsstProf", "A", None)]
