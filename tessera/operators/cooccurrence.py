@@ -13,7 +13,7 @@ task that read it until its pairs are partially aggregated; the only shuffles ca
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import split_nonempty
@@ -92,11 +92,22 @@ def item_marginals(seqs: DataFrame, id_col: str = "history_id") -> DataFrame:
 def relative_frequencies(counts: DataFrame) -> DataFrame:
     """``freq = n / sum of n over the item's rows`` for a table of ``item, neighbor, n``.
 
-    The per-item totals are a small aggregate of the counts; adaptive execution broadcasts them when
-    their measured size allows, otherwise both sides are shuffled by item and skewed items are split.
+    The totals are a window sum over the item's rows of the aggregated counts, so the counts are read
+    once; a window partition holds one row per distinct neighbour of the item, however many sequences
+    the item occurs in.
     """
-    totals = counts.groupBy("item").agg(F.sum("n").alias("total"))
-    joined = counts.join(totals, "item")
+    total = F.sum("n").over(Window.partitionBy("item"))
+    return counts.select("item", "neighbor", (F.col("n") / total).alias("freq"))
+
+
+def frequencies_with_marginals(counts: DataFrame, marginals: DataFrame) -> DataFrame:
+    """``freq = n / total`` joining ``item, neighbor, n`` with per-item ``item, total``.
+
+    The marginals come straight from the sequences (see ``item_marginals``) without forming pairs, so
+    the pair pipeline runs once.  They hold one row per distinct item; adaptive execution broadcasts
+    them when their measured size is under the broadcast threshold and otherwise shuffles both sides.
+    """
+    joined = counts.join(marginals, "item")
     return joined.select("item", "neighbor", (F.col("n") / F.col("total")).alias("freq"))
 
 
@@ -136,7 +147,7 @@ def normalise_stripes(stripes: DataFrame) -> DataFrame:
 
 def relative_freq_pairs(seqs: DataFrame) -> DataFrame:
     """Relative frequency of each later neighbour from pair counts and per-item totals."""
-    return relative_frequencies(pair_counts(seqs))
+    return frequencies_with_marginals(pair_counts(seqs), item_marginals(seqs))
 
 
 def relative_freq_stripes(seqs: DataFrame) -> DataFrame:
@@ -156,8 +167,6 @@ def top_neighbors(freqs: DataFrame, k: int = 5) -> DataFrame:
     Spark pushes the per-item limit below the window's shuffle, so each partition forwards at most
     ``k`` rows per item.
     """
-    from pyspark.sql import Window
-
     order = Window.partitionBy("item").orderBy(F.desc("freq"), F.asc("neighbor"))
     ranked = freqs.withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= k).select("item", "rank", "neighbor", "freq")
