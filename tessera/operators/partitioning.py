@@ -1,0 +1,20 @@
+"""Spreading rows over the cluster before CPU-heavy row expansion.
+
+A table stored as a few large row groups is scanned by as many tasks as it has row groups.  Operators
+that turn each row into many (pair generation, tokenising, log parsing) then run on only those few
+cores until the first shuffle.  ``spread_rows`` deals the rows round-robin over at least the cluster's
+default parallelism in that case; when the scan already yields enough splits, as it does for large
+inputs, the DataFrame is returned unchanged and no shuffle is added.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` over at least ``min_partitions`` partitions (default: the cluster's parallelism)."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import cooccurrence as co
+from tessera.operators.partitioning import spread_rows
 from tessera.sources.tables import read_table
 
 
 def _sequences(spark: SparkSession, folder: str) -> DataFrame:
-    return co.parse_sequences(read_table(spark, folder, "histories"))
+    histories = read_table(spark, folder, "histories").select("history_id", "customer_id", "line")
+    return co.parse_sequences(spread_rows(histories))
 
 
 def sequence_parse(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import lines as ln
 from tessera.operators import wordcount as wc
+from tessera.operators.partitioning import spread_rows
 from tessera.sources.tables import read_table
 
 # Files selected by the default file-selection query: two corpus files and one name that matches none.
@@ -17,29 +18,34 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "corpus_lines")
 
 
+def _token_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that tokenising queries read, spread over the cluster before they are split."""
+    return spread_rows(_lines(spark, folder).select("file", "line"))
+
+
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Case-sensitive token counts over all corpus lines."""
-    return wc.word_count(_lines(spark, folder))
+    return wc.word_count(_token_lines(spark, folder))
 
 
 def word_count_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """Per-file token counts, the mergeable partial tables."""
-    return wc.word_count_by(_lines(spark, folder), "file")
+    return wc.word_count_by(_token_lines(spark, folder), "file")
 
 
 def word_count_merged(spark: SparkSession, folder: str) -> DataFrame:
     """Totals obtained by adding the per-file partial counts."""
-    return wc.merge_word_counts(wc.word_count_by(_lines(spark, folder), "file"))
+    return wc.merge_word_counts(wc.word_count_by(_token_lines(spark, folder), "file"))
 
 
 def word_count_folded(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of lower-cased words, ordered by word."""
-    return wc.folded_word_count(_lines(spark, folder))
+    return wc.folded_word_count(_token_lines(spark, folder))
 
 
 def top_words(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The ``k`` most frequent case-sensitive tokens."""
-    return wc.top_words(wc.word_count(_lines(spark, folder)), k)
+    return wc.top_words(wc.word_count(_token_lines(spark, folder)), k)
 
 
 def line_offsets(spark: SparkSession, folder: str) -> DataFrame:
