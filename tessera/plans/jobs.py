@@ -2,8 +2,8 @@
 
 Usage::
 
-    spark-submit -m tessera.plans.jobs JOB --input FOLDER --output FOLDER
-    python -m tessera.plans.jobs JOB --input FOLDER --output FOLDER [--master local[8]]
+    python -m tessera JOB --input FOLDER --output FOLDER [--master local[8]]
+    spark-submit --py-files tessera.zip tessera/__main__.py JOB --input FOLDER --output FOLDER
 
 Text exports are key/value lines globally sorted on their key (see ``tessera.sources.sinks``).  Jobs
 that must not clobber earlier results check every output folder before any work starts and refuse to
@@ -197,7 +197,7 @@ JOBS: dict[str, Callable[[SparkSession, str, str], None]] = {
 
 
 def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="tessera.plans.jobs", description=__doc__.splitlines()[0])
+    parser = argparse.ArgumentParser(prog="tessera", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("--input", required=True, help="folder holding the input tables")
     parser.add_argument("--output", required=True, help="folder to write the results to")

@@ -1,0 +1,14 @@
+"""Spreading few-split inputs before expansion keeps every row and is a no-op for many-split inputs."""
+
+from __future__ import annotations
+
+from tessera.operators.partitioning import spread_rows
+
+
+def test_spread_rows_only_when_too_few_splits(spark):
+    narrow = spark.range(1000).coalesce(1)
+    spread = spread_rows(narrow, 6)
+    assert spread.rdd.getNumPartitions() == 6
+    assert sorted(r.id for r in spread.collect()) == list(range(1000))
+    wide = spark.range(0, 1000, 1, 12)
+    assert spread_rows(wide, 6) is wide
