@@ -5,9 +5,11 @@ cut lines, paths with spaces, sizes such as ``-``, ``12K`` or ``-1``.  Parsing i
 spaces are removed and the line is split at every single space, so a path holding a space shifts the
 later fields and positions are still taken literally.
 
-Rows that share a ``log_id`` are re-delivered copies and count once.  Every statistic first projects
-the few columns it needs, then removes copies with one shuffle keyed by ``log_id`` (evenly spread,
-since a log_id has only a handful of copies), and only then aggregates by host or path.  Host and path
+Rows that share a ``log_id`` are re-delivered copies and count once.  Copies are identical, so the few
+columns a statistic projects from them are identical too: every statistic projects ``log_id`` and what
+it needs, removes copies with a ``distinct`` on that projection (a hash aggregation, combined map-side,
+whose one shuffle is evenly spread because a log_id has only a handful of copies), and only then
+aggregates by host or path.  Host and path
 aggregates are combined map-side, so a host holding a large share of all rows does not concentrate in
 one task.
 """
@@ -29,8 +31,9 @@ NO_BODY_SIZES = ("-", "", "0")
 
 
 def unique_requests(logs: DataFrame, *cols: str | Column) -> DataFrame:
-    """One row per ``log_id`` with the given columns (copies of a log_id are identical)."""
-    return logs.select("log_id", *cols).dropDuplicates(["log_id"])
+    """One row per ``log_id`` with the given columns (copies of a log_id are identical, and so are
+    the columns derived from them)."""
+    return logs.select("log_id", *cols).distinct()
 
 
 def with_fields(logs: DataFrame) -> DataFrame:
@@ -55,7 +58,7 @@ def parse_access_log(logs: DataFrame) -> DataFrame:
         field(F.col("fields"), PATH_FIELD).alias("path"),
         field(F.col("fields"), SIZE_FIELD).alias("size_raw"))
     parsed = parsed.withColumn("bytes", parse_int64(F.col("size_raw")))
-    return parsed.dropDuplicates(["log_id"])
+    return parsed.distinct()
 
 
 def reject_access_log(logs: DataFrame) -> DataFrame:
@@ -70,7 +73,7 @@ def reject_access_log(logs: DataFrame) -> DataFrame:
               .when(F.size(fields) < FULL_LINE_FIELDS, F.lit("short"))
               .when(~_readable_size(size9), F.lit("bad_size")))
     tagged = with_fields(logs).select("log_id", "line", reason.alias("reason"))
-    return tagged.where(F.col("reason").isNotNull()).dropDuplicates(["log_id"])
+    return tagged.where(F.col("reason").isNotNull()).distinct()
 
 
 def valid_log_records(logs: DataFrame) -> DataFrame:
@@ -83,7 +86,7 @@ def valid_log_records(logs: DataFrame) -> DataFrame:
     picked = picked.select("log_id", field(F.col("f"), HOST_FIELD).alias("host"),
                            field(F.col("f"), SIZE_FIELD).alias("size_raw"))
     kept = picked.where(F.col("size_raw").rlike(DIGITS) & (F.col("size_raw") != F.lit("0")))
-    return kept.dropDuplicates(["log_id"])
+    return kept.distinct()
 
 
 def last_field_sizes_of_unique(logs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -102,7 +105,7 @@ def last_field_sizes_of_unique(logs: DataFrame, keep: tuple[str, ...] = ()) -> D
 
 def last_field_sizes(logs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Counted requests by their last field, one row per log_id: ``log_id, *keep, host, size``."""
-    return last_field_sizes_of_unique(logs, keep).dropDuplicates(["log_id"])
+    return last_field_sizes_of_unique(logs, keep).distinct()
 
 
 def reject_last_field(logs: DataFrame) -> DataFrame:
@@ -112,7 +115,7 @@ def reject_last_field(logs: DataFrame) -> DataFrame:
     readable = _readable_size(last)
     reason = F.when(F.rtrim(F.col("line")) == F.lit(""), F.lit("empty")).otherwise(F.lit("bad_size"))
     rejected = logs.where(~readable).select("log_id", "line", reason.alias("reason"))
-    return rejected.dropDuplicates(["log_id"])
+    return rejected.distinct()
 
 
 def average_by_host(sizes: DataFrame) -> DataFrame:
@@ -144,7 +147,7 @@ def field9_sizes(logs: DataFrame) -> DataFrame:
     picked = logs.select("log_id", field(fields, HOST_FIELD).alias("host"), size_raw.alias("size_raw"))
     kept = picked.where(~F.col("size_raw").isin(*NO_BODY_SIZES))
     sized = kept.select("log_id", "host", parse_int64(F.col("size_raw")).alias("size"))
-    return sized.where(F.col("size").isNotNull()).dropDuplicates(["log_id"])
+    return sized.where(F.col("size").isNotNull()).distinct()
 
 
 def reject_field9_sizes(logs: DataFrame) -> DataFrame:
@@ -153,7 +156,7 @@ def reject_field9_sizes(logs: DataFrame) -> DataFrame:
     size_raw = F.coalesce(field(fields, SIZE_FIELD), F.lit("0"))
     bad = (~size_raw.isin(*NO_BODY_SIZES)) & parse_int64(size_raw).isNull()
     rejected = logs.where(bad).select("log_id", "line", F.lit("bad_size").alias("reason"))
-    return rejected.dropDuplicates(["log_id"])
+    return rejected.distinct()
 
 
 def host_traffic(sizes: DataFrame) -> DataFrame:
@@ -183,5 +186,5 @@ def path_requests(logs: DataFrame) -> DataFrame:
     """Requests per path (field 6 as written, query string included): ``path, n``."""
     fields = positional_fields(F.col("line"))
     picked = logs.select("log_id", field(fields, PATH_FIELD).alias("path"))
-    unique = picked.where(F.col("path").isNotNull()).dropDuplicates(["log_id"])
+    unique = picked.where(F.col("path").isNotNull()).distinct()
     return unique.groupBy("path").agg(F.count(F.lit(1)).alias("n"))
