@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import lines as ln
@@ -9,11 +11,6 @@ from tessera.operators import wordcount as wc
 from tessera.operators.partitioning import spread_rows
 from tessera.sources.tables import read_table
 
-# Files selected by the default file-selection query: two corpus files and one name that matches none.
-DEFAULT_SELECTED_FILES = ("texts/000/harbor_00001.txt", "texts/000/quarry_00005.txt",
-                          "texts/999/missing.txt")
-
-
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "corpus_lines")
 
@@ -53,9 +50,9 @@ def line_offsets(spark: SparkSession, folder: str) -> DataFrame:
     return ln.line_offsets(_lines(spark, folder))
 
 
-def text_scan_by_file(spark: SparkSession, folder: str,
-                      names: tuple[str, ...] = DEFAULT_SELECTED_FILES) -> DataFrame:
-    """Only the lines of the named files, tagged with their file name."""
+def text_scan_by_file(spark: SparkSession, folder: str, names: Iterable[str]) -> DataFrame:
+    """Only the lines of the files named in ``names`` (exact, case-sensitive), tagged with their file
+    name; a name that matches no file adds nothing."""
     return ln.lines_of_files(_lines(spark, folder), names).select("line_id", "file", "line_no", "line")
 
 
@@ -83,7 +80,3 @@ SELECT line_id, file, line_no,
          PARTITION BY file ORDER BY line_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
          0)::BIGINT AS offset
 FROM corpus_lines"""
-
-SELECTED_FILE_LINES_SQL = """
-SELECT line_id, file, line_no, line FROM corpus_lines
-WHERE file IN ('texts/000/harbor_00001.txt', 'texts/000/quarry_00005.txt', 'texts/999/missing.txt')"""

@@ -60,7 +60,6 @@ CASES = [
     (text.word_count_merged, text.WORD_COUNTS_SQL),
     (text.top_words, text.TOP_20_WORDS_SQL),
     (text.line_offsets, text.LINE_BYTE_OFFSETS_SQL),
-    (text.text_scan_by_file, text.SELECTED_FILE_LINES_SQL),
 ]
 
 
@@ -69,3 +68,12 @@ CASES = [
 def test_query_matches_sql(spark, data_root, tables, query, sql):
     folder = f"{data_root}/{tables}"
     assert_same_rows(query(spark, folder), folder, sql)
+
+
+def test_file_selection_matches_sql(spark, sf001):
+    files = [r.file for r in spark.read.parquet(f"{sf001}/corpus_lines.parquet")
+             .select("file").distinct().orderBy("file").limit(3).collect()]
+    names = files[:2] + [files[2].upper(), "no/such/file.txt"]
+    quoted = ", ".join("'" + n.replace("'", "''") + "'" for n in names)
+    sql = f"SELECT line_id, file, line_no, line FROM corpus_lines WHERE file IN ({quoted})"
+    assert_same_rows(text.text_scan_by_file(spark, sf001, names), sf001, sql)
