@@ -10,10 +10,17 @@ inputs, the DataFrame is returned unchanged and no shuffle is added.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.utils import is_remote
 
 
 def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` over at least ``min_partitions`` partitions (default: the cluster's parallelism)."""
+    """``df`` over at least ``min_partitions`` partitions (default: the cluster's parallelism).
+
+    A remote (Spark Connect) session does not expose the scan's split count, so there the DataFrame
+    is returned unchanged.
+    """
+    if is_remote():
+        return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
