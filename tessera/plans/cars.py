@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tessera.operators import stats as st
 from tessera.sources.tables import read_table
 
-# Pounds-per-1000-lb weight unit to metric tons, as used by the weight report.
+# Query constants: tons per weight unit (wt is in 1000 lb), the low-economy bound in miles per gallon,
+# the least gear count of the high-gear list, the preview length and the carburettor-count range.
 TONS_PER_WEIGHT_UNIT = 0.45
 LOW_MPG = 18.0
 HIGH_GEAR = 5
