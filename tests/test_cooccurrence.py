@@ -131,3 +131,24 @@ def test_item_counts_and_top_neighbors(seqs):
 def test_repartitioning_does_not_change_counts(seqs):
     once = sorted(co.pair_counts(seqs).collect())
     assert sorted(co.pair_counts(seqs.repartition(5)).collect()) == once
+
+
+def test_random_histories_match_brute_force(spark):
+    import random
+
+    rng = random.Random(17)
+    alphabet = ["A01", "B02", "C03", "*", "x\ty", "D04"]
+    rows = []
+    for h in range(300):
+        items = [rng.choice(alphabet) for _ in range(rng.randint(0, 25))]
+        spaces = [" " * rng.choice([1, 1, 1, 2]) for _ in items]
+        line = "".join(s + it for s, it in zip(spaces, items)) + " " * rng.randint(0, 2)
+        rows.append((h, h % 7, line))
+    df = co.parse_sequences(spark.createDataFrame(rows, "history_id bigint, customer_id bigint, line string"))
+    got = {(r.history_id, r.item, r.neighbor): r.n for r in co.pair_counts_by_sequence(df).collect()}
+    want = {(h, u, v): n for h, _, line in rows for (u, v), n in brute_pairs(line).items()}
+    assert got == want
+    marg = {}
+    for (_, u, _), n in want.items():
+        marg[u] = marg.get(u, 0) + n
+    assert {r.item: r.total for r in co.item_marginals(df).collect()} == marg

@@ -90,3 +90,25 @@ def test_dense_parse_gives_one_based_entries(spark):
     got = sorted(tuple(r) for r in mx.parse_dense(df, 3, "R").select("i", "j", "v").collect())
     assert got == [(2, 1, 0), (2, 2, 7), (2, 3, -1)]
     assert mx.parse_dense(df, 4, "R").count() == 0
+
+
+def test_random_sparse_products_match_numpy(spark):
+    rng = np.random.default_rng(21)
+    rows, entry_id = [], 0
+    for name, (r, c) in (("A", (9, 7)), ("B", (7, 5))):
+        for _ in range(40):
+            i, j, v = int(rng.integers(1, r + 1)), int(rng.integers(1, c + 1)), int(rng.integers(-4, 5))
+            entry_id += 1
+            rows.append((entry_id, name, f"{i},{j},{v}"))
+    parsed = mx.parse_coordinates(spark.createDataFrame(rows, "entry_id bigint, matrix string, line string"))
+    a_rows = [tuple(map(int, line.split(","))) for _, m, line in rows if m == "A"]
+    b_rows = [tuple(map(int, line.split(","))) for _, m, line in rows if m == "B"]
+    m, p = max(i for i, _, _ in a_rows), max(j for _, j, _ in b_rows)
+    inner = max(max(j for _, j, _ in a_rows), max(i for i, _, _ in b_rows))
+    c = dense_of(a_rows, (m, inner)) @ dense_of(b_rows, (inner, p))
+    rows_a, cols_b = {i for i, _, _ in a_rows}, {j for _, j, _ in b_rows}
+    a = parsed.where("matrix = 'A'").select("i", "j", "v")
+    b = parsed.where("matrix = 'B'").select("i", "j", "v")
+    got = {(r.i, r.j): r.v for r in mx.touched_product(a, b).collect()}
+    assert got == {(i, j): int(c[i - 1, j - 1]) for i in range(1, m + 1) for j in range(1, p + 1)
+                   if i in rows_a or j in cols_b}
