@@ -25,7 +25,7 @@ def line_offsets(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> Da
     sized = lines.select(
         "line_id", "file", "line_no",
         (F.octet_length(F.coalesce(F.col("line"), F.lit(""))) + 1).cast("bigint").alias("size"),
-        F.floor((F.col("line_no") - 1) / block_lines).cast("bigint").alias("block"))
+        F.expr(f"(line_no - 1) div {int(block_lines)}").alias("block"))
     earlier = (Window.partitionBy("file", "block").orderBy("line_no")
                .rangeBetween(Window.unboundedPreceding, -1))
     within = sized.withColumn("within", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
