@@ -30,17 +30,20 @@ FACULTY_COLUMNS = ("faculty_id", "rank", "discipline", "yrs_since_phd", "yrs_ser
 
 
 def clean_faculty(faculty: DataFrame) -> DataFrame:
-    """One row per faculty_id, with rank, discipline and sex trimmed of surrounding spaces."""
+    """One row per faculty_id, with rank, discipline and sex trimmed of surrounding spaces.
+
+    Rows sharing a faculty_id are exact copies, so a ``distinct`` (a hash aggregation combined
+    map-side) leaves one row per member."""
     trimmed = faculty.select(
         "faculty_id", F.trim("rank").alias("rank"), F.trim("discipline").alias("discipline"),
         "yrs_since_phd", "yrs_service", F.trim("sex").alias("sex"), "salary")
-    return trimmed.dropDuplicates(["faculty_id"])
+    return trimmed.distinct()
 
 
 def _salaries(faculty: DataFrame) -> DataFrame:
     """Members with a known salary: ``faculty_id, rank, salary`` (rank trimmed, copies once)."""
     known = faculty.where(F.col("salary").isNotNull())
-    return known.select("faculty_id", F.trim("rank").alias("rank"), "salary").dropDuplicates(["faculty_id"])
+    return known.select("faculty_id", F.trim("rank").alias("rank"), "salary").distinct()
 
 
 def _salary_base_sample(faculty: DataFrame, seed: int) -> DataFrame:
@@ -72,12 +75,12 @@ def faculty_sample(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -
     """A reproducible 25% sample of faculty members without replacement, rows as stored."""
     faculty = read_table(spark, folder, "faculty")
     sampled = sm.bernoulli_sample(faculty, "faculty_id", SAMPLE_FRACTION, seed, BASE_STREAM)
-    return sampled.dropDuplicates(["faculty_id"]).select(*FACULTY_COLUMNS)
+    return sampled.select(*FACULTY_COLUMNS).distinct()
 
 
 def faculty_resample(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """A full-size resample with replacement: each member repeated a Poisson(1) number of times."""
-    members = read_table(spark, folder, "faculty").dropDuplicates(["faculty_id"])
+    members = read_table(spark, folder, "faculty").distinct()
     return sm.poisson_resample(members, "faculty_id", seed, RESAMPLE_STREAM).select(*FACULTY_COLUMNS)
 
 
