@@ -285,7 +285,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     folder = work_folder(docs.sparkSession, "passages")
     packed = written(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
         _pack, "batch bigint, ids binary, nulls binary, sizes binary, data binary"), f"{folder}/packed")
-    buckets = min(1 << 20, max(LEAST_BUCKETS, packed.count() // 8))
+    buckets = min(1 << 20, max(LEAST_BUCKETS, packed.count() // 2))
     census = packed.mapInArrow(_census(length, buckets), "bucket int, batch bigint, names binary, several binary")
     shared = census.groupBy("bucket").applyInArrow(_shared, "batch bigint, bucket int, shared binary")
     answers = shared.groupBy("batch").agg(F.collect_list(F.struct("bucket", "shared")).alias("parts"))
