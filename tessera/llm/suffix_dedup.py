@@ -96,7 +96,10 @@ def anchors(text: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndarra
         lasts.append(places[np.append(cut[1:], len(places)) - 1] + start)
     if not hashes:
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
-    return np.concatenate(hashes), np.concatenate(firsts), np.concatenate(lasts)
+    # The least grams have low hashes; mixed once more they fall evenly into buckets.
+    spread = np.concatenate(hashes) * np.uint64(0x9E3779B97F4A7C15)
+    return (spread ^ spread >> np.uint64(31)) * np.uint64(0xC2B2AE3D27D4EB4F) >> _PLACE_BITS, \
+        np.concatenate(firsts), np.concatenate(lasts)
 
 
 def _by_bucket(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
