@@ -10,11 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign (plus or minus) followed by ASCII digits.
-SIGNED_INT = "^[+-]?[0-9]+$"
+SIGNED_INT = r"\A[+-]?[0-9]+\z"
 # An optional minus sign followed by ASCII digits.
-MINUS_INT = "^-?[0-9]+$"
+MINUS_INT = r"\A-?[0-9]+\z"
 # ASCII digits only.
-DIGITS = "^[0-9]+$"
+DIGITS = r"\A[0-9]+\z"
 
 
 def parse_int64(text: Column, pattern: str = SIGNED_INT) -> Column:

@@ -10,13 +10,6 @@ TOKEN_SEPARATORS = "[ \\t\\n\\r\\f]+"
 # Whitespace runs that split words before case folding: space, tab, LF, vertical tab, form feed, CR.
 FOLD_SEPARATORS = "[ \\t\\n\\x0B\\f\\r]+"
 
-# Unicode Final_Sigma context: a capital sigma preceded by a cased letter (possibly followed by
-# case-ignorable marks) and not followed by a cased letter lowers to the final form U+03C2.
-_CASED = "[\\p{IsLowercase}\\p{IsUppercase}\\p{IsTitlecase}]"
-_CASE_IGNORABLE = ("[\\p{Mn}\\p{Me}\\p{Cf}\\p{Lm}\\p{Sk}'.:\\u00AD\\u00B7\\u0387\\u05F4"
-                   "\\u2018\\u2019\\u2024\\u2027\\uFE13\\uFE52\\uFE55\\uFF07\\uFF0E\\uFF1A]")
-_FINAL_SIGMA = f"(?<={_CASED}{_CASE_IGNORABLE}{{0,16}})\\u03A3(?!{_CASE_IGNORABLE}*{_CASED})"
-
 
 def split_nonempty(text: Column, separators: str) -> Column:
     """Split ``text`` on a separator pattern and drop the empty pieces; NULL text gives an empty array."""
@@ -32,12 +25,3 @@ def word_tokens(text: Column) -> Column:
 def fold_pieces(text: Column) -> Column:
     """Whitespace-separated pieces used by the case-folded word count."""
     return split_nonempty(text, FOLD_SEPARATORS)
-
-
-def lower_full(text: Column) -> Column:
-    """Unicode default full lower-casing, including the final-sigma context rule.
-
-    Spark's ``lower`` applies the full per-character mapping (so U+0130 becomes ``i`` plus a combining
-    dot) but not the contextual final sigma, which is applied here first.
-    """
-    return F.lower(F.regexp_replace(text, _FINAL_SIGMA, "ς"))

@@ -120,7 +120,8 @@ def reject_last_field(logs: DataFrame) -> DataFrame:
 
 def average_by_host(sizes: DataFrame) -> DataFrame:
     """``host, avg_bytes``: sum of sizes divided by counted requests, truncated toward zero."""
-    sums = sizes.groupBy("host").agg(F.sum("size").alias("total"), F.count(F.lit(1)).alias("n"))
+    total = F.sum(F.col("size").cast("decimal(38,0)"))  # sizes may add up to more than 64 bits hold
+    sums = sizes.groupBy("host").agg(total.alias("total"), F.count(F.lit(1)).alias("n"))
     return sums.select("host", F.expr("total div n").alias("avg_bytes"))
 
 

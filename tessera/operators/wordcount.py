@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.text import fold_pieces, lower_full, word_tokens
+from tessera.functions.text import fold_pieces, word_tokens
 
 
 def tokens(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -34,10 +34,12 @@ def merge_word_counts(partials: DataFrame) -> DataFrame:
 
 
 def folded_word_count(lines: DataFrame) -> DataFrame:
-    """Counts of lower-cased words split on runs of whitespace, ordered by word."""
+    """Counts of lower-cased words split on runs of whitespace, ordered by word.
+
+    Words are counted as written first, so each distinct one is lower-cased once."""
     pieces = lines.select(F.explode(fold_pieces(F.col("line"))).alias("piece"))
-    words = pieces.select(lower_full(F.col("piece")).alias("word"))
-    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    raw = pieces.groupBy("piece").agg(F.count(F.lit(1)).alias("n"))
+    counts = raw.groupBy(F.lower("piece").alias("word")).agg(F.sum("n").alias("n"))
     return counts.orderBy("word")
 
 

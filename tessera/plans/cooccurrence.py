@@ -11,13 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import cooccurrence as co
-from tessera.operators.partitioning import spread_rows
 from tessera.sources.tables import read_table
 
 
 def _sequences(spark: SparkSession, folder: str) -> DataFrame:
     histories = read_table(spark, folder, "histories").select("history_id", "customer_id", "line")
-    return co.parse_sequences(spread_rows(histories))
+    return co.parse_sequences(histories)
 
 
 def sequence_parse(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,8 +61,9 @@ def neighbor_stripes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def relative_freq_stripes(spark: SparkSession, folder: str) -> DataFrame:
-    """Relative frequencies from merged, normalised stripes."""
-    return co.relative_freq_stripes(_sequences(spark, folder))
+    """Relative frequencies from stripes built per file, merged and normalised."""
+    histories = read_table(spark, folder, "histories").select("history_id", "file", "line")
+    return co.relative_freq_stripes(co.parse_sequences(histories, keep=("file",)), "file")
 
 
 def relative_freq_hybrid(spark: SparkSession, folder: str) -> DataFrame:

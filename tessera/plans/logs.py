@@ -11,15 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import accesslog as al
-from tessera.operators.partitioning import spread_rows
 from tessera.session import fresh_work_dir
 from tessera.sources.keyed import merge_new_keys
 from tessera.sources.tables import SCHEMAS, read_table
 
 
 def _logs(spark: SparkSession, folder: str) -> DataFrame:
-    """The access log, spread over the cluster before lines are split and parsed."""
-    return spread_rows(read_table(spark, folder, "access_log"))
+    """The access log."""
+    return read_table(spark, folder, "access_log")
 
 
 def access_log_parse(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tessera.operators import sampling as sm
 from tessera.operators import stats as st
-from tessera.operators.partitioning import spread_rows
 from tessera.sources.tables import read_table
 
 DEFAULT_SEED = 42
@@ -51,7 +50,7 @@ def _salary_base_sample(faculty: DataFrame, seed: int) -> DataFrame:
     the copies' shuffle four times smaller and gives the same rows."""
     known = faculty.where(F.col("salary").isNotNull())
     sampled = sm.bernoulli_sample(known, "faculty_id", SAMPLE_FRACTION, seed, BASE_STREAM)
-    return spread_rows(_salaries(sampled))
+    return _salaries(sampled)
 
 
 def _magnitudes(quakes: DataFrame) -> DataFrame:
@@ -61,9 +60,9 @@ def _magnitudes(quakes: DataFrame) -> DataFrame:
 
 
 def _quake_base_sample(quakes: DataFrame, seed: int) -> DataFrame:
-    """The 25% base sample of quakes, spread over the cluster before it is expanded into resamples."""
-    return spread_rows(sm.bernoulli_sample(_magnitudes(quakes), "quake_id", SAMPLE_FRACTION, seed,
-                                           BASE_STREAM))
+    """The 25% base sample of quakes."""
+    return sm.bernoulli_sample(_magnitudes(quakes), "quake_id", SAMPLE_FRACTION, seed,
+                                           BASE_STREAM)
 
 
 def faculty_clean(spark: SparkSession, folder: str) -> DataFrame:

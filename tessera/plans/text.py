@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import lines as ln
 from tessera.operators import wordcount as wc
-from tessera.operators.partitioning import spread_rows
 from tessera.sources.tables import read_table
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,8 +15,8 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _token_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines that tokenising queries read, spread over the cluster before they are split."""
-    return spread_rows(_lines(spark, folder).select("file", "line"))
+    """The lines that tokenising queries read."""
+    return _lines(spark, folder).select("file", "line")
 
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:

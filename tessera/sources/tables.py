@@ -48,4 +48,4 @@ def read_table_stream(spark: SparkSession, folder: str, name: str,
     folder = folder.rstrip("/")
     # A glob with an explicit base path lets the file source accept a single-file table as well as a
     # folder of part files.
-    return reader.option("basePath", folder).parquet(f"{folder}/{name}.parquet*")
+    return reader.option("basePath", folder).parquet(f"{folder}/{name}.parque[t]")

@@ -7,11 +7,8 @@ After every micro-batch the complete result table is written to the output folde
 the same table again.  The checkpoint folder holds the source offsets, the de-duplication state and
 the aggregate state, so stopping and restarting the job neither loses nor double-counts rows.
 
-Re-delivered histories and corpus lines are recognised by their id with exact, unbounded state (on a
-cluster, use the RocksDB state store provider so the state lives on local disks, not the heap).
-Access-log copies are identical down to their arrival time, so their de-duplication state is bounded
-by a watermark on ``ingested_at``: a copy that arrives after the watermark has passed its arrival time
-is late, and late copies are dropped, which is what a copy should be.
+Re-delivered rows are recognised by their id with exact state, whatever order files arrive in.  That state
+grows with the number of ids; on a cluster, use the RocksDB state store provider, which keeps it on local disks.
 
 The ``*_stream`` functions with ``(spark, folder)`` run a stream over the table as it is now
 (``availableNow``) and return the final result; ``start_*`` functions start a long-running query.
@@ -32,9 +29,6 @@ from tessera.operators import wordcount as wc
 from tessera.session import fresh_work_dir
 from tessera.sources.tables import read_table_stream
 
-# How far arrival times may run out of order before a log row counts as a late copy.
-DEFAULT_ARRIVAL_DELAY = "1 hour"
-
 
 def _overwrite_each_batch(output: str,
                           finish: Callable[[DataFrame], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
@@ -69,11 +63,11 @@ def pair_counts_of_stream(histories: DataFrame) -> DataFrame:
     return co.pair_counts(co.parse_sequences(unique, "history_id", ()))
 
 
-def host_sums_of_stream(logs: DataFrame, delay: str = DEFAULT_ARRIVAL_DELAY) -> DataFrame:
+def host_sums_of_stream(logs: DataFrame) -> DataFrame:
     """Streaming per-host (total, n) of last-field sizes: each log_id counts once."""
-    unique = logs.withWatermark("ingested_at", delay).dropDuplicates(["log_id", "ingested_at"])
+    unique = logs.dropDuplicates(["log_id"])
     sizes = al.last_field_sizes_of_unique(unique)
-    return sizes.groupBy("host").agg(F.sum("size").alias("total"), F.count(F.lit(1)).alias("n"))
+    return sizes.groupBy("host").agg(F.sum(F.col("size").cast("decimal(38,0)")).alias("total"), F.count(F.lit(1)).alias("n"))
 
 
 def _averages(sums: DataFrame) -> DataFrame:
@@ -112,11 +106,10 @@ def start_relative_freq_stream(spark: SparkSession, folder: str, output: str, ch
 
 def start_host_avg_bytes_stream(spark: SparkSession, folder: str, output: str, checkpoint: str,
                                 available_now: bool = False, max_files_per_trigger: int | None = None,
-                                delay: str = DEFAULT_ARRIVAL_DELAY,
                                 processing_time: str | None = None) -> StreamingQuery:
     """Keep ``host, avg_bytes`` for the ``access_log`` files arriving under ``folder``."""
     logs = read_table_stream(spark, folder, "access_log", max_files_per_trigger)
-    return _start(host_sums_of_stream(logs, delay), output, checkpoint, available_now,
+    return _start(host_sums_of_stream(logs), output, checkpoint, available_now,
                   finish=_averages, processing_time=processing_time)
 
 
