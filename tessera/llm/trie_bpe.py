@@ -15,7 +15,6 @@ import json
 import re
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +25,8 @@ from tokenizers.pre_tokenizers import Split
 
 from tessera.llm.batches import bounded_slices
 
-WORDS_KEPT = 500_000
-PAIRS_KEPT = 500_000
+WORDS_KEPT = 250_000
+PAIRS_KEPT = 250_000
 WORD_END = "</w>"
 
 # Texts of ASCII and Latin letters are split here; for all others the tokenizer file's own rules are used.
@@ -152,14 +151,9 @@ class TrieEncoder:
         return " ".join(self.names[np.frombuffer(ids, "<u4")].tolist())
 
 
-@lru_cache(1)
-def _encoder(spec: bytes) -> TrieEncoder:
-    return TrieEncoder(spec)
-
-
 def _map(spec, source: str, target: str, kind: pa.DataType, change):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(spec.value)
+        encoder = TrieEncoder(spec.value)  # goes with the task, so idle workers hold no words
         for batch in bounded_slices(batches, source):
             values = change(encoder, batch.column(source).to_pylist())
             yield pa.record_batch([batch.column("doc_id"), batch.column(source), pa.array(values, kind)],
