@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import sampling as sm
 from tessera.operators import stats as st
+from tessera.sources.blocks import salary_records
 from tessera.sources.tables import read_table
 
 DEFAULT_SEED = 42
@@ -70,6 +71,18 @@ def faculty_clean(spark: SparkSession, folder: str) -> DataFrame:
     return clean_faculty(read_table(spark, folder, "faculty"))
 
 
+def faculty_csv_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed salary records from the CSV exports; records exported twice appear once."""
+    records = salary_records(read_table(spark, folder, "faculty_csv"))
+    return records.where("readable").select(*FACULTY_COLUMNS).distinct()
+
+
+def faculty_csv_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of the CSV exports that cannot be read, as delivered: ``file, line_no, line``."""
+    records = salary_records(read_table(spark, folder, "faculty_csv"))
+    return records.where("not readable").select("file", "line_no", "line")
+
+
 def faculty_sample(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """A reproducible 25% sample of faculty members without replacement, rows as stored."""
     faculty = read_table(spark, folder, "faculty")

@@ -1,4 +1,5 @@
-"""Corpus queries over the ``corpus_lines`` table: word counts, top words, offsets and file selection."""
+"""Corpus queries: word counts, top words, offsets and file selection over ``corpus_lines``, and the lines of the
+raw files in ``corpus_files``."""
 
 from __future__ import annotations
 
@@ -8,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import lines as ln
 from tessera.operators import wordcount as wc
+from tessera.sources.blocks import file_lines
 from tessera.sources.tables import read_table
 
+
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "corpus_lines")
 
@@ -49,6 +52,11 @@ def line_offsets(spark: SparkSession, folder: str) -> DataFrame:
     return ln.line_offsets(_lines(spark, folder))
 
 
+def text_file_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the raw text files, with line number and byte offset."""
+    return file_lines(read_table(spark, folder, "corpus_files"))
+
+
 def text_scan_by_file(spark: SparkSession, folder: str, names: Iterable[str]) -> DataFrame:
     """Only the lines of the files named in ``names`` (exact, case-sensitive), tagged with their file
     name; a name that matches no file adds nothing."""

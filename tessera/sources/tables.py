@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Schemas of the input tables, as Spark DDL.
 SCHEMAS: dict[str, str] = {
+    "corpus_files": "block_id bigint, file string, content string",
+    "faculty_csv": "block_id bigint, file string, content string",
     "access_log": "log_id bigint, source_file string, line string, ingested_at timestamp",
     "corpus_lines": "line_id bigint, file string, line_no bigint, line string",
     "histories": "history_id bigint, customer_id bigint, file string, line_no bigint, line string",
