@@ -52,3 +52,20 @@ def top_words(counts: DataFrame, k: int = 20) -> DataFrame:
     top = counts.orderBy(F.desc("n"), F.asc("word")).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("n"), F.asc("word"))))
     return ranked.select(F.col("rank").cast("int").alias("rank"), "word", "n")
+
+
+def file_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` lower-cased words that mark out each file: ``file, rank, word, n, score``.
+
+    A word's score is its count in the file times ln(files / files that hold the word), so a word found
+    in every file scores 0.  Ties go by word.
+    """
+    pieces = lines.select("file", F.explode(fold_pieces(F.col("line"))).alias("piece"))
+    raw = pieces.groupBy("file", "piece").agg(F.count(F.lit(1)).alias("n"))
+    counts = raw.groupBy("file", F.lower("piece").alias("word")).agg(F.sum("n").alias("n"))
+    holders = counts.groupBy("word").agg(F.count("file").alias("holders"))
+    files = lines.agg(F.count_distinct("file")).scalar()
+    scored = counts.join(holders, "word").withColumn("score", F.round(F.col("n") * F.log(files / F.col("holders")), 9))
+    best_first = Window.partitionBy("file").orderBy(F.desc("score"), "word")
+    return scored.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k).select(
+        "file", "rank", "word", "n", "score")

@@ -47,6 +47,11 @@ def top_words(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     return wc.top_words(wc.word_count(_token_lines(spark, folder)), k)
 
 
+def file_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten words that mark out each file from the others."""
+    return wc.file_keywords(_token_lines(spark, folder))
+
+
 def line_offsets(spark: SparkSession, folder: str) -> DataFrame:
     """Byte offset of every corpus line within its file."""
     return ln.line_offsets(_lines(spark, folder))
