@@ -28,6 +28,7 @@ from tessera.llm.batches import bounded_slices
 WORDS_KEPT = 250_000
 PAIRS_KEPT = 250_000
 WORD_END = "</w>"
+_NEVER = 1 << 60
 
 # Texts of ASCII and Latin letters are split here; for all others the tokenizer file's own rules are used.
 _OTHER_SCRIPT = re.compile("[\u0180-\U0010ffff]")
@@ -58,21 +59,24 @@ class TrieEncoder:
         self.normalizer = Tokenizer.from_str(spec.decode()).normalizer
         split = data["pre_tokenizer"]["pretokenizers"][0]
         self.splitter = Split(Regex(split["pattern"]["Regex"]), split["behavior"].lower(), split["invert"])
-        self.longest = max(len(token.removesuffix(WORD_END)) for token in self.vocab)
-        self.names = np.empty(1 + max([*self.vocab.values(), *self.special.values()]), dtype=object)
-        for token, number in (self.vocab | self.special).items():
-            self.names[number] = token
+        self.beginnings = {token[:n] for token in self.vocab for n in range(1, len(token.removesuffix(WORD_END)) + 1)}
         self.letters = {b: letter for b, letter in enumerate(_byte_letters())}
         self.fitting: dict[tuple[str, str], bool] = {}
+        self.endings: dict[str, tuple[str, list[tuple[str, int]]]] = {}
         self.known: dict[str, bytes] = {}
 
     def _merged(self, symbols: list[str]) -> list[str]:
         """Merge the pair of lowest rank, leftmost first, until none is left."""
-        while len(symbols) > 1:
-            rank, i = min((self.ranks.get(pair, 1 << 60), i) for i, pair in enumerate(zip(symbols, symbols[1:])))
-            if rank == 1 << 60:
-                break
+        rank = self.ranks.get
+        order = [rank(pair, _NEVER) for pair in zip(symbols, symbols[1:])]
+        while order and (least := min(order)) < _NEVER:
+            i = order.index(least)
             symbols[i:i + 2] = [symbols[i] + symbols[i + 1]]
+            del order[i]
+            if i:
+                order[i - 1] = rank((symbols[i - 1], symbols[i]), _NEVER)
+            if i < len(order):
+                order[i] = rank((symbols[i], symbols[i + 1]), _NEVER)
         return symbols
 
     def _fits(self, before: str, token: str) -> bool:
@@ -83,38 +87,51 @@ class TrieEncoder:
             symbols[-1] += WORD_END
         return self._merged(symbols) == ([before, token] if before else [token])
 
-    def _last_token(self, prefix: str, states: list[str], end: str = "") -> str:
-        """The last token of the encoding of ``prefix``, given the states of all shorter prefixes."""
-        n, vocab, fitting = len(prefix), self.vocab, self.fitting
-        for start in range(max(0, n - self.longest), n):
-            token = prefix[start:] + end
-            if token in vocab:
-                pair = (states[start], token)
-                fits = fitting.get(pair)
-                if fits is None:
-                    fits = fitting[pair] = self._fits(*pair)
-                if fits:
-                    return token
-        raise ValueError(f"the vocabulary cannot spell {prefix!r}")
+    def _endings(self, suffix: str) -> tuple[str, list[tuple[str, int]]]:
+        """For a word that ends in ``suffix``: the longest end that can grow into a token, and all tokens that
+        the word ends in with their lengths in letters, longest first."""
+        letters = len(suffix.removesuffix(WORD_END))
+        ends = [suffix[start:] for start in range(letters)]
+        return (next((end for end in ends if end in self.beginnings), ""),
+                [(end, letters - start) for start, end in enumerate(ends) if end in self.vocab])
+
+    def _next_state(self, states: list[str], suffix: str, letter: str) -> tuple[str, str]:
+        """The last token of a prefix and its longest end that can grow into a token, from the last tokens of all
+        shorter prefixes, the same end of the prefix before, and the new letter."""
+        suffix += letter
+        known = self.endings.get(suffix)
+        if known is None:
+            known = self.endings[suffix] = self._endings(suffix)
+        fitting = self.fitting
+        for token, size in known[1]:
+            pair = (states[-size], token)
+            fits = fitting.get(pair)
+            if fits is None:
+                fits = fitting[pair] = self._fits(*pair)
+            if fits:
+                return token, known[0]
+        raise ValueError(f"the vocabulary cannot spell a word with {suffix!r}")
 
     def learn(self, words: set[str]) -> None:
         """Encode ``words`` and keep their ids.
 
         In sorted order the words are the trie, depth first: each one leaves the path of the word before it
         at the node where they part, and only the nodes from there on are new.  ``states[i]`` is the last
-        token of the first i letters on the path.
+        token of the first i letters on the path, and ``suffixes[i]`` their longest end that can grow into one.
         """
-        letters = self.letters
-        path, states = "", [""]
+        letters, next_state = self.letters, self._next_state
+        path, states, suffixes = "", [""], [""]
         for spelled, word in sorted((word.encode().decode("latin-1").translate(letters), word) for word in words):
             shared, most = 0, min(len(path), len(spelled) - 1)
             while shared < most and path[shared] == spelled[shared]:
                 shared += 1
-            del states[shared + 1:]
-            for n in range(shared + 1, len(spelled)):
-                states.append(self._last_token(spelled[:n], states))
+            del states[shared + 1:], suffixes[shared + 1:]
             path = spelled[:-1]
-            token = self._last_token(spelled, states, WORD_END)
+            for letter in path[shared:]:
+                token, suffix = next_state(states, suffixes[-1], letter)
+                states.append(token)
+                suffixes.append(suffix)
+            token, _ = next_state(states, suffixes[-1], spelled[-1] + WORD_END)
             ids, rest = [self.vocab[token]], len(spelled) - len(token) + len(WORD_END)
             while rest:
                 token = states[rest]
@@ -140,24 +157,40 @@ class TrieEncoder:
             self.known.clear()
         if not self.known:
             self.known = {mark: struct.pack("<I", number) for mark, number in self.special.items()}
-        if len(self.fitting) > PAIRS_KEPT:
-            self.fitting.clear()
+        for kept in (self.fitting, self.endings):
+            if len(kept) > PAIRS_KEPT:
+                kept.clear()
         self.learn(set().union(*split) - self.known.keys())
         known = self.known
         return [b"".join([known[word] for word in words]) for words in split]
 
-    def decode(self, ids: bytes) -> str:
-        """Tokens of packed ids, joined by spaces."""
-        return " ".join(self.names[np.frombuffer(ids, "<u4")].tolist())
 
+class Decoder:
+    """Turns packed ids of a vocabulary file back into text."""
+
+    def __init__(self, spec: bytes):
+        data = json.loads(spec)
+        numbers = data["model"]["vocab"] | {token["content"]: token["id"] for token in data["added_tokens"]}
+        self.names = np.empty(1 + max(numbers.values()), dtype=object)
+        for token, number in numbers.items():
+            self.names[number] = token
+
+    def decode(self, rows: list[bytes]) -> list[str]:
+        """The tokens of each row, joined by spaces."""
+        return [" ".join(self.names[np.frombuffer(ids, "<u4")].tolist()) for ids in rows]
+
+
+def _map(spec, carried: list[str], source: str, target: str, kind: pa.DataType, prepare):
+    """Add ``target``, made from ``source``, to the ``carried`` columns.
 
-def _map(spec, source: str, target: str, kind: pa.DataType, change):
+    ``prepare(vocabulary file)`` gives the function that changes a list of values; it and its tables go with
+    the task, so idle workers hold no words.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TrieEncoder(spec.value)  # goes with the task, so idle workers hold no words
+        change = prepare(spec.value)
         for batch in bounded_slices(batches, source):
-            values = change(encoder, batch.column(source).to_pylist())
-            yield pa.record_batch([batch.column("doc_id"), batch.column(source), pa.array(values, kind)],
-                                  ["doc_id", source, target])
+            values = change(batch.column(source).to_pylist())
+            yield pa.record_batch([*map(batch.column, carried), pa.array(values, kind)], [*carried, target])
     return run
 
 
@@ -170,15 +203,15 @@ def _vocabulary(docs: DataFrame, vocab_file: str):
 def encode(docs: DataFrame, vocab_file: str) -> DataFrame:
     """``doc_id, ids`` for each row of ``docs``: the BPE ids of the whole text, packed as little-endian
     unsigned 32-bit integers.  Null and empty texts have no ids."""
-    spec = _vocabulary(docs, vocab_file)
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
-        _map(spec, "text", "ids", pa.binary(), TrieEncoder.encode),
-        "doc_id bigint, text string, ids binary").select("doc_id", "ids")
+        _map(_vocabulary(docs, vocab_file), ["doc_id"], "text", "ids", pa.binary(),
+             lambda spec: TrieEncoder(spec).encode),
+        "doc_id bigint, ids binary")
 
 
 def decode(encoded: DataFrame, vocab_file: str) -> DataFrame:
     """``doc_id, ids, text`` for each row of ``doc_id, ids``."""
     return encoded.select("doc_id", "ids").mapInArrow(
-        _map(_vocabulary(encoded, vocab_file), "ids", "text", pa.string(),
-             lambda encoder, rows: [encoder.decode(ids) for ids in rows]),
+        _map(_vocabulary(encoded, vocab_file), ["doc_id", "ids"], "ids", "text", pa.string(),
+             lambda spec: Decoder(spec).decode),
         "doc_id bigint, ids binary, text string")
