@@ -55,8 +55,13 @@ def neighbor_pairs(seqs: DataFrame, id_col: str = "history_id",
 
 def pair_counts_by_sequence(seqs: DataFrame, id_col: str = "history_id",
                             keep: tuple[str, ...] = ("customer_id",)) -> DataFrame:
-    """``count(item, neighbor)`` per sequence, zero counts absent."""
-    pairs = neighbor_pairs(seqs, id_col, keep)
+    """``count(item, neighbor)`` per sequence, zero counts absent.
+
+    The sequences are dealt by id before their pairs are formed, so the many pairs are counted where they are
+    made.  Naming the number of partitions keeps Spark from merging them by their size before the expansion.
+    """
+    partitions = int(seqs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = neighbor_pairs(seqs.repartition(partitions, id_col), id_col, keep)
     return pairs.groupBy(id_col, *keep, "item", "neighbor").agg(F.count(F.lit(1)).alias("n"))
 
 

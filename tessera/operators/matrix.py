@@ -6,15 +6,13 @@ output cells per partition, and adaptive execution splits an inner index that is
 the rest.  Repeated coordinates do not need to be added up before the join: by distributivity the
 product of the summed entries equals the sum of the products of the raw ones.
 
-The dense product multiplies a tall left matrix by a right matrix with a fixed number of rows and
-columns.  The right operand is small by construction (at most ``inner x width`` values, checked), so
-it is folded into the plan as a constant and every left row becomes its output cells in one narrow
-projection: no shuffle, no join.
+The dense product multiplies a tall left matrix by a right matrix with a fixed number of rows.  The right
+rows, one per inner index at most, are sent to all tasks, and each left row becomes one row of sums.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.numbers import MINUS_INT
@@ -23,6 +21,9 @@ from tessera.functions.numbers import MINUS_INT
 DENSE_INNER = 40
 DENSE_WIDTH = 16
 
+# Cell numbers are generated in blocks of this many.
+RANGE_BLOCK = 4096
+
 
 def _integer_fields(line: Column) -> Column:
     """Comma-separated fields of ``line`` with surrounding spaces removed."""
@@ -56,39 +57,43 @@ def reject_coordinates(entries: DataFrame) -> DataFrame:
         "entry_id", "matrix", "line")
 
 
-def matched_product(a: DataFrame, b: DataFrame) -> DataFrame:
-    """``C = A x B`` over the cells reached by at least one term: ``i, j, v`` (terms may cancel to 0)."""
+def _terms(a: DataFrame, b: DataFrame) -> DataFrame:
+    """One ``i, j, v`` for each pair of entries that meet at an inner index."""
     left = a.select("i", F.col("j").alias("k"), F.col("v").alias("a"))
     right = b.select(F.col("i").alias("k"), "j", F.col("v").alias("b"))
-    terms = left.join(right, "k").select("i", "j", (F.col("a") * F.col("b")).alias("term"))
-    return terms.groupBy("i", "j").agg(F.sum("term").alias("v"))
+    return left.join(right, "k").select("i", "j", (F.col("a") * F.col("b")).alias("v"))
+
 
+def matched_product(a: DataFrame, b: DataFrame) -> DataFrame:
+    """``C = A x B`` over the cells reached by at least one term: ``i, j, v`` (terms may cancel to 0)."""
+    return _terms(a, b).groupBy("i", "j").agg(F.sum("v").alias("v"))
 
-def _one_to(n: Column) -> Column:
-    """``[1, ..., n]``, empty when ``n`` is below 1 (``sequence(1, 0)`` would count down)."""
-    return F.when(n >= 1, F.sequence(F.lit(1).cast("bigint"), n)).otherwise(
-        F.array().cast("array<bigint>"))
+
+def _with_range(df: DataFrame, name: str, last: Column) -> DataFrame:
+    """Each row of ``df`` with every number from 1 to ``last`` as column ``name``; none when ``last`` is below 1.
+
+    The numbers come in blocks, so that no row holds an array as long as the matrix.
+    """
+    start = F.when(last >= 1, F.sequence(F.lit(1).cast("bigint"), last, F.lit(RANGE_BLOCK).cast("bigint")))
+    return df.select("*", F.explode(start).alias("_start")).select(
+        *df.columns, F.explode(F.sequence("_start", F.least(F.col("_start") + (RANGE_BLOCK - 1), last))).alias(name))
 
 
 def touched_product(a: DataFrame, b: DataFrame) -> DataFrame:
     """``C = A x B`` on every cell whose row of A or column of B holds an entry, zeros included.
 
     The shape is ``m x p`` with ``m`` the largest row index of A and ``p`` the largest column index
-    of B.  Cells in a row of A with entries come from the matched product (0 where no term meets);
-    the remaining rows contribute zero cells only for the columns where B has entries.
+    of B.  Every touched cell gets a zero term from its row or column, and the zeros are added up together
+    with the terms of the product, so no cell has to be looked up.
     """
     m = a.agg(F.max("i").cast("bigint")).scalar()
     p = b.agg(F.max("j").cast("bigint")).scalar()
-    rows_a = a.select("i").where(F.col("i") >= 1).distinct()
-    cols_b = b.select("j").where(F.col("j") >= 1).distinct()
-    products = matched_product(a, b)
-    row_cells = rows_a.select("i", F.explode(_one_to(p)).alias("j"))
-    in_rows = row_cells.join(products, ["i", "j"], "left").select(
-        "i", "j", F.coalesce(F.col("v"), F.lit(0).cast("bigint")).alias("v"))
-    col_cells = cols_b.select(F.explode(_one_to(m)).alias("i"), "j")
-    other_rows = col_cells.join(rows_a, "i", "left_anti").select(
-        "i", "j", F.lit(0).cast("bigint").alias("v"))
-    return in_rows.unionByName(other_rows)
+    row_cells = _with_range(a.select("i").where(F.col("i") >= 1).distinct(), "j", p)
+    col_cells = _with_range(b.select("j").where(F.col("j") >= 1).distinct(), "i", m)
+    zero = F.lit(0).cast("bigint").alias("v")
+    cells = _terms(a, b).where((F.col("i") >= 1) & (F.col("j") >= 1)).unionByName(
+        row_cells.select("i", "j", zero)).unionByName(col_cells.select("i", "j", zero))
+    return cells.groupBy("i", "j").agg(F.sum("v").alias("v"))
 
 
 def _dense_fields(lines: DataFrame) -> DataFrame:
@@ -120,36 +125,18 @@ def dense_values(lines: DataFrame, width: int) -> DataFrame:
     return fielded.select("row_no", F.transform("f", lambda t: t.try_cast("bigint")).alias("vals"))
 
 
-def collect_small_matrix(spark: SparkSession, right: DataFrame, inner: int, width: int) -> list[list[int]]:
-    """The right operand as ``inner`` rows of ``width`` values; missing or invalid rows are zeros.
-
-    Only rows ``1..inner`` can meet a left value, so at most ``inner`` rows are fetched; more than that
-    means a repeated row number, which is refused.
-    """
-    rows = dense_values(right, width).where(F.col("row_no").between(1, inner)).limit(inner + 1).collect()
-    if len(rows) > inner:
-        raise ValueError("right matrix repeats a row number")
-    matrix = [[0] * width for _ in range(inner)]
-    for row in rows:
-        matrix[row["row_no"] - 1] = list(row["vals"])
-    return matrix
-
-
-def dense_product(left: DataFrame, right_matrix: list[list[int]], inner: int, width: int) -> DataFrame:
+def dense_product(left: DataFrame, right: DataFrame, inner: int, width: int) -> DataFrame:
     """``L x R`` for every valid left row and every column ``1..width``: ``i, j, v``.
 
-    The columns of ``R`` become one constant array of arrays in the plan; each left row is combined
-    with every column by a dot product of arrays, and the ``width`` values of the row are exploded.
-    The work is a narrow projection of the left rows: no shuffle and no join.
+    Left row numbers are unique.  Missing or invalid right rows are zeros, and a repeated right row number is
+    an error, so at most ``inner`` right rows are broadcast.
     """
-    values = dense_values(left, inner)
-    columns = F.array(*(F.array(*(F.lit(right_matrix[k][j]).cast("bigint") for k in range(inner)))
-                        for j in range(width)))
-
-    def dot(column: Column) -> Column:
-        products = F.zip_with(F.col("vals"), column, lambda x, r: x * r)
-        return F.aggregate(products, F.lit(0).cast("bigint"), lambda acc, t: acc + t)
-
-    cells = values.select(F.col("row_no").alias("i"),
-                          F.posexplode(F.transform(columns, dot)).alias("pos", "v"))
+    factors = dense_values(right, width).where(F.col("row_no").between(1, inner)).groupBy(
+        F.col("row_no").alias("k")).agg(F.count(F.lit(1)).alias("copies"), F.first("vals").alias("r")).select(
+        "k", F.when(F.col("copies") == 1, F.col("r")).otherwise(
+            F.raise_error(F.lit("right matrix repeats a row number"))).alias("r"))
+    values = dense_values(left, inner).select(F.col("row_no").alias("i"), F.posexplode("vals").alias("pos", "l"))
+    sums = values.join(F.broadcast(factors), F.col("pos") + 1 == F.col("k"), "left").groupBy("i").agg(
+        *(F.sum(F.col("l") * F.coalesce(F.get("r", F.lit(j)), F.lit(0))).alias(f"c{j}") for j in range(width)))
+    cells = sums.select("i", F.posexplode(F.array(*(f"c{j}" for j in range(width)))).alias("pos", "v"))
     return cells.select("i", (F.col("pos") + 1).cast("bigint").alias("j"), "v")

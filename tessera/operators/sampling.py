@@ -28,23 +28,23 @@ def uniform(seed: int, stream: str, *parts: Column | str) -> Column:
     return F.shiftrightunsigned(bits, 11).cast("double") / F.lit(_UNIT)
 
 
-def poisson_thresholds(mean: float = 1.0) -> list[float]:
-    """Cumulative Poisson probabilities ``P(X <= k)`` for k = 0, 1, ... until they reach 1 in doubles."""
-    thresholds, term, total, k = [], math.exp(-mean), 0.0, 0
+def poisson_thresholds() -> list[float]:
+    """Cumulative Poisson(1) probabilities ``P(X <= k)`` for k = 0, 1, ... until they reach 1 in doubles."""
+    thresholds, term, total, k = [], math.exp(-1.0), 0.0, 0
     while True:
         total += term
-        if total >= 1.0 - 2.0 ** -53 or k > 64:
+        if total >= 1.0 - 2.0 ** -53:
             break
         thresholds.append(total)
         k += 1
-        term *= mean / k
+        term /= k
     return thresholds
 
 
-def poisson_count(u: Column, mean: float = 1.0) -> Column:
-    """Inverse-CDF Poisson draw: the number of cumulative thresholds at or below ``u``."""
+def poisson_count(u: Column) -> Column:
+    """Inverse-CDF Poisson(1) draw: the number of cumulative thresholds at or below ``u``."""
     count = F.lit(0)
-    for threshold in poisson_thresholds(mean):
+    for threshold in poisson_thresholds():
         count = count + F.when(u >= F.lit(threshold), 1).otherwise(0)
     return count.cast("int")
 

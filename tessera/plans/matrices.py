@@ -52,9 +52,7 @@ def dense_matrix_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def dense_matmul(spark: SparkSession, folder: str) -> DataFrame:
     """L x R for every valid row of L and every column of R, zeros included."""
-    right = mx.collect_small_matrix(spark, read_table(spark, folder, "dense_right"),
-                                    mx.DENSE_INNER, mx.DENSE_WIDTH)
-    return mx.dense_product(read_table(spark, folder, "dense_left"), right,
+    return mx.dense_product(read_table(spark, folder, "dense_left"), read_table(spark, folder, "dense_right"),
                             mx.DENSE_INNER, mx.DENSE_WIDTH)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 REFUSE = "errorifexists"
 REPLACE = "overwrite"
@@ -38,8 +39,12 @@ def write_sorted_text(df: DataFrame, line: Column, order: Sequence[str | Column]
 
 def write_table(df: DataFrame, path: str, mode: str = REFUSE,
                 partition_by: Sequence[str] = ()) -> None:
-    """Write a Parquet table, optionally in one folder per value of ``partition_by``."""
-    writer = df.write.mode(mode)
+    """Write a Parquet table, optionally in one folder per value of ``partition_by``.
+
+    Rows of a folder are brought together first, so the number of files follows the folders and not the tasks;
+    Spark splits folders that are very large.
+    """
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        df.hint("rebalance", *map(F.col, partition_by)).write.mode(mode).partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode(mode).parquet(path)

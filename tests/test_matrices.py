@@ -70,19 +70,34 @@ def test_dense_product_matches_numpy(spark):
     left_df = spark.createDataFrame(left_rows, "row_no bigint, line string")
     right_df = spark.createDataFrame([(k + 1, ",".join(str(x) for x in row))
                                       for k, row in enumerate(right)], "row_no bigint, line string")
-    matrix = mx.collect_small_matrix(spark, right_df, 40, 16)
-    got = {(r.i, r.j): r.v for r in mx.dense_product(left_df, matrix, 40, 16).collect()}
+    got = {(r.i, r.j): r.v for r in mx.dense_product(left_df, right_df, 40, 16).collect()}
     want = left @ right
     assert got == {(i + 1, j + 1): int(want[i, j]) for i in range(12) for j in range(16)}
     rejected = {r.row_no for r in mx.reject_dense(left_df, 40, "L").collect()}
     assert rejected == {13, 14}
 
 
-def test_small_matrix_refuses_repeated_rows(spark):
+def test_dense_product_without_right_rows_is_zero(spark):
+    left_df = spark.createDataFrame([(1, ",".join(["2"] * 40))], "row_no bigint, line string")
+    right_df = spark.createDataFrame([(1, "no matrix row")], "row_no bigint, line string")
+    assert [tuple(r) for r in mx.dense_product(left_df, right_df, 40, 16).orderBy("j").collect()] == [
+        (1, j, 0) for j in range(1, 17)]
+
+
+def test_touched_cells_reach_over_several_blocks(spark):
+    a = spark.createDataFrame([(2, 1, 3)], "i bigint, j bigint, v bigint")
+    b = spark.createDataFrame([(1, mx.RANGE_BLOCK + 2, 5)], "i bigint, j bigint, v bigint")
+    got = {(r.i, r.j): r.v for r in mx.touched_product(a, b).collect()}
+    last = mx.RANGE_BLOCK + 2
+    assert got == {(2, j): 15 if j == last else 0 for j in range(1, last + 1)} | {(1, last): 0}
+
+
+def test_dense_product_refuses_repeated_right_rows(spark):
     rows = [(k, ",".join(["1"] * 16)) for k in range(1, 41)] + [(3, ",".join(["2"] * 16))]
     right_df = spark.createDataFrame(rows, "row_no bigint, line string")
-    with pytest.raises(ValueError):
-        mx.collect_small_matrix(spark, right_df, 40, 16)
+    left_df = spark.createDataFrame([(1, ",".join(["1"] * 40))], "row_no bigint, line string")
+    with pytest.raises(Exception, match="repeats a row number"):
+        mx.dense_product(left_df, right_df, 40, 16).collect()
 
 
 def test_dense_parse_gives_one_based_entries(spark):
