@@ -24,6 +24,7 @@ from tessera.llm.labelled_sample import per_class_sample
 DOCS_PER_CLASS = 2000
 MAX_TRAINING_LINES = 200
 STEPS = 300
+TEXTS_AT_ONCE = 100
 
 _BLANK, _UPPER, _LOWER, _DIGIT, _SYMBOL, _MARK, _OTHER = range(1, 8)
 _CLASS = np.full(256, _OTHER, np.uint8)
@@ -123,9 +124,11 @@ def marginals(scores: np.ndarray, steps: np.ndarray, firsts: np.ndarray) -> tupl
 
 def train(texts: list[bytes], labels: np.ndarray, steps: int = STEPS) -> LineField:
     """Maximise the likelihood of the line labels by Adam; each document weighs the same."""
-    features, _, firsts = line_features(texts)
-    x = with_neighbours(features, firsts)
-    lengths = np.diff(np.append(firsts, len(x)))
+    # A few texts at a time: the features of a line are small beside the tables they are counted in.
+    parts = [line_features(texts[start:start + TEXTS_AT_ONCE]) for start in range(0, len(texts), TEXTS_AT_ONCE)]
+    lengths = np.concatenate([np.diff(np.append(firsts, len(features))) for features, _, firsts in parts])
+    firsts = np.cumsum(lengths) - lengths
+    x = with_neighbours(np.concatenate([features for features, _, _ in parts]), firsts)
     states = np.repeat(labels, lengths)
     field = LineField(np.zeros(x.shape[1]), np.zeros((2, 2)))
     kept = np.array([[np.sum((lengths - 1) * (labels == 0)), 0], [0, np.sum((lengths - 1) * (labels == 1))]])
