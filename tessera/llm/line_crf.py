@@ -144,15 +144,18 @@ def train(texts: list[bytes], labels: np.ndarray, steps: int = STEPS) -> LineFie
     return field
 
 
-def fit_quality(docs: DataFrame, docs_per_class: int = DOCS_PER_CLASS) -> LineField | None:
-    """Train on ``doc_id, text, quality`` (0 or 1), about ``docs_per_class`` documents of each label.
+def fit_quality(docs: DataFrame, labels: DataFrame, docs_per_class: int = DOCS_PER_CLASS) -> LineField | None:
+    """Train on the texts of ``docs`` that ``labels`` (``doc_id, quality``: 0 or 1) marks.
 
-    Of a very long text the first ``MAX_TRAINING_LINES`` lines are learned.  None when no text is labelled.
+    The labels are sampled first, about ``docs_per_class`` of each, so that few rows are sent to the tasks that
+    read the texts and no text is shuffled.  Of a very long text the first ``MAX_TRAINING_LINES`` lines are
+    learned.  None when no text is labelled.
     """
-    usable = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-                         F.col("quality").cast("int").alias("quality")).where("quality in (0, 1)")
-    rows = per_class_sample(usable, "quality", docs_per_class).select(
-        "doc_id", "quality", F.substring_index("text", "\n", MAX_TRAINING_LINES).alias("text")).collect()
+    usable = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where("quality in (0, 1)")
+    sample = per_class_sample(usable.distinct(), "quality", docs_per_class)
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(
+        "doc_id", "quality", F.substring_index(text, "\n", MAX_TRAINING_LINES).alias("text")).collect()
     if not rows:
         return None
     rows.sort(key=lambda row: (row["doc_id"] is None, row["doc_id"], row["text"]))

@@ -36,8 +36,8 @@ def _joined_spans(spans: Column) -> Column:
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of each document between 0 and 1, learned from the labelled documents that are not held out."""
     docs = read_documents(spark, folder)
-    labels = read_documents(spark, folder, "labels").select("doc_id", "quality")
-    field = line_crf.fit_quality(docs.select("doc_id", "text").where(~held_out(F.col("doc_id"))).join(labels, "doc_id"))
+    labels = read_documents(spark, folder, "labels").where(~held_out(F.col("doc_id")))
+    field = line_crf.fit_quality(docs, labels)
     return line_crf.score_quality(docs, field).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
