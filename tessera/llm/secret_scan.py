@@ -1,10 +1,11 @@
 """Secrets in source code and text: fixed formats, and strings that zstandard cannot explain.
 
 Passwords in assignments, access key ids and long hexadecimal strings are found by their format.  Beyond them,
-a string of letters and digits that stands near a word such as ``auth`` or ``private`` is a candidate.  A
-candidate is compressed on its own with a dictionary made of common identifiers and the text around it.  Names
-and repeated values cost few bytes then; what still takes almost a byte for each character is new information,
-and is reported as ``novel``.
+every string of 16 letters, digits or signs of Base64 that stands near a word such as ``auth`` or ``private``
+is a candidate.  A candidate is compressed on its own with a dictionary made of common identifiers and the text
+around it.  Common names and repeated values cost few bytes then; what still takes almost a byte for each
+character is new information, and is reported as ``novel``.  A rare name that occurs nowhere else in the text
+around it is new information too.
 """
 
 from __future__ import annotations
@@ -65,8 +66,7 @@ def find_secrets(text: str | None, identifiers: str = IDENTIFIERS) -> list[tuple
             if start > context.end() + NEARBY:
                 break
             reach = end
-            digits = sum(map(str.isdigit, m[0]))
-            if digits < 3 or digits == len(m[0]) or any(a < end and start < b for a, b in taken):
+            if any(a < end and start < b for a, b in taken):
                 continue
             around = text[max(0, start - SURROUNDINGS):start] + text[end:end + SURROUNDINGS]
             if novelty(m[0], around, identifiers) >= MIN_NOVELTY:
