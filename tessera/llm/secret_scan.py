@@ -3,7 +3,7 @@
 Passwords in assignments, access key ids and long hexadecimal strings are found by their format.  Beyond them,
 every string of 16 letters, digits or signs of Base64 that stands near a word such as ``auth`` or ``private``
 is a candidate.  A candidate is compressed on its own with a dictionary made of common identifiers and the text
-around it.  Common names and repeated values cost few bytes then; what still takes almost a byte for each
+around it, and so are the parts that continue it, such as the further lines of a key.  Common names and repeated values cost few bytes then; what still takes almost a byte for each
 character is new information, and is reported as ``novel``.  A rare name that occurs nowhere else in the text
 around it is new information too.
 """
@@ -28,7 +28,17 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 
 CONTEXT = re.compile(r"auth|bearer|credential|private|passw|pwd|secret|signature|token|api.?key|access.?key", re.I | re.A)
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+# What stands between the words "private" and the first line of a key block.
+KEY_HEADER = re.compile(r" KEY(?: BLOCK)?-----(?:\s+[A-Za-z-]+:[^\n]*)*")
+# The next part of a token with dots; a short part may stand between two long ones.
+DOTTED = re.compile(r"\.{1,2}(?:[A-Za-z0-9+/_=-]{1,15}\.{1,2})?([A-Za-z0-9+/_=-]{16,})")
+# The next line of wrapped Base64, also in quotes, comments or with escaped line breaks.
+WRAPPED = re.compile(r"""(?:(?:\\[rn])*["']?[ \t]*[+.,\\]?[ \t]*\r?\n[ \t]*(?:[#>*|]+|//)?[ \t]*["']?|(?:\\r)?\\n)"""
+                     r"""([A-Za-z0-9+/_-]++={0,2})(?=["'+.,;\\ \t]*(?:[rn]*\\?["']|\r?\n|\Z)|\\[rn])""")
+KEY_END = re.compile(r"""(?:\\[rn]|["'+\s])*-----END""")
+WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+|-+|_+")
 NEARBY = 48
+PIECE = 256
 SURROUNDINGS = 2048
 MIN_NOVELTY = 0.8
 
@@ -43,10 +53,34 @@ IDENTIFIERS = (
 
 
 def novelty(candidate: str, surroundings: str, identifiers: str = IDENTIFIERS) -> float:
-    """Marginal compressed bytes of ``candidate`` for each of its characters, given the text around it."""
+    """Marginal compressed bytes of ``candidate`` for each of its characters, given the text around it.
+
+    Long candidates are compressed in pieces: over many characters even random letters and digits take only the
+    three quarters of a byte that each of them is worth.
+    """
     known = zstandard.ZstdCompressionDict((identifiers + " " + surroundings).encode(), zstandard.DICT_TYPE_RAWCONTENT)
     press = zstandard.ZstdCompressor(level=19, dict_data=known, write_content_size=False, write_checksum=False)
-    return (len(press.compress(candidate.encode())) - len(press.compress(b""))) / len(candidate)
+    count = -(-len(candidate) // PIECE)
+    edges = [len(candidate) * i // count for i in range(count + 1)]
+    sizes = [len(press.compress(candidate[a:b].encode())) for a, b in zip(edges, edges[1:])]
+    return (sum(sizes) - count * len(press.compress(b""))) / len(candidate)
+
+
+def adjoining_parts(text: str, start: int) -> Iterator[tuple[int, int]]:
+    """The candidate at ``start`` and those that continue it: parts after a dot, and further lines of a block.
+
+    A line of under 16 characters ends a block.  It belongs to it when the end mark of a key follows, or when it is
+    padded to a multiple of four as Base64 is and is not written like a word.
+    """
+    end = CANDIDATE.match(text, start).end()
+    yield start, end
+    while following := DOTTED.match(text, end) or WRAPPED.match(text, end):
+        start, end = following.span(1)
+        if end - start < 16:
+            if KEY_END.match(text, end) or (end - start) % 4 == 0 and not WORD.fullmatch(text, start, end):
+                yield start, end
+            return
+        yield start, end
 
 
 def find_secrets(text: str | None, identifiers: str = IDENTIFIERS) -> list[tuple[str, int, int]]:
@@ -59,18 +93,26 @@ def find_secrets(text: str | None, identifiers: str = IDENTIFIERS) -> list[tuple
     if "AKIA" in text:
         spans += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-    taken, reach = sorted((a, b) for _, a, b in spans), -1
+    taken, reach = [(a, b) for _, a, b in spans], -1
     for context in CONTEXT.finditer(text):
-        for m in CANDIDATE.finditer(text, max(context.end(), reach), context.end() + NEARBY + 256):
-            start, end = m.span()
-            if start > context.end() + NEARBY:
-                break
-            reach = end
-            if any(a < end and start < b for a, b in taken):
-                continue
-            around = text[max(0, start - SURROUNDINGS):start] + text[end:end + SURROUNDINGS]
-            if novelty(m[0], around, identifiers) >= MIN_NOVELTY:
-                spans.append(("novel", start, end))
+        header = KEY_HEADER.match(text, context.end())
+        near = header.end() if header else context.end()
+        while first := CANDIDATE.search(text, max(near, reach), near + NEARBY + 16):
+            last = None
+            for start, end in adjoining_parts(text, first.start()):
+                reach = end
+                if end - start >= 16:
+                    around = text[max(0, start - SURROUNDINGS):start] + text[end:end + SURROUNDINGS]
+                    novel = not any(a < end and start < b for a, b in taken) and (
+                        novelty(text[start:end], around, identifiers) >= MIN_NOVELTY)
+                    if novel and last is None:
+                        spans.append(("novel", start, end))
+                    elif novel:
+                        spans[-1] = ("novel", spans[-1][1], end)
+                    last = end if novel else None
+                elif last is not None:
+                    # The short last line of a block.
+                    spans[-1] = ("novel", spans[-1][1], end)
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
 
