@@ -80,9 +80,9 @@ class CuckooFilter:
     def used(self) -> int:
         return sum(1 for mark in self.table if mark) + len(self.spilled)
 
-    def crowded(self, more: int) -> bool:
-        """Whether ``more`` entries would fill the filter beyond 90 %."""
-        return self.used() + more > 0.9 * self.buckets * SLOTS
+    def room(self) -> int:
+        """How many more entries fill the filter to 90 %."""
+        return int(0.9 * self.buckets * SLOTS) - self.used()
 
     def to_bytes(self) -> bytes:
         head = np.array([self.buckets, len(self.spilled), *self.spilled], dtype="<u8").tobytes()

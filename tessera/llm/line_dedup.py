@@ -6,11 +6,13 @@ tables in its folder:
 * ``postings``: the exact (key, doc_id) pairs of every inserted document, and the ids deleted since;
 * ``counts``: the exact reference counts, one row (key, n_docs, last_doc) for each change of a key.  The
   row of the latest generation holds;
-* ``filters``: cuckoo filters for each shard of the key space, holding all keys with a count; a shard
-  whose filter has filled up gets another one.
+* ``filters``: cuckoo filters for each shard of the key space, with one entry for each key that has a count;
+  a shard whose filter has filled up gets another one.  All filters have the same size, so keys that share an
+  entry in one share it in all, and it does not matter from which of them a deletion takes it.
 
 An arriving key that its shard's filter does not know is new, so its count stands alone.  Only keys that
-the filter knows are looked up in the stored counts.  Deleting documents recounts the keys they held, and
+the filter knows are looked up in the stored counts; those that it took for known by mistake get an entry of
+their own then.  Deleting documents recounts the keys they held, and
 keys left without a document leave the filter as well.
 """
 
@@ -59,17 +61,31 @@ def _document_keys(min_chars: int):
     return run
 
 
+def _mark(key: bytes) -> int:
+    return int.from_bytes(key[:8], "little")
+
+
+def _members(filters: pa.Table) -> list[CuckooFilter]:
+    return [CuckooFilter.from_bytes(data) for data in filters.column("filters")[0].as_py()] if filters.num_rows else []
+
+
+def _add(members: list[CuckooFilter], marks: list[int]) -> None:
+    room = members[-1].room() if members else 0
+    for mark in marks:
+        if room <= 0:
+            members.append(CuckooFilter.sized_for(2 * KEYS_PER_SHARD))
+            room = members[-1].room()
+        members[-1].insert(mark)
+        room -= 1
+
+
 def _admit(_: tuple, keys: pa.Table, filters: pa.Table) -> pa.Table:
     """Tell a shard's new keys from those its filter knows, and add the new ones to the filter."""
     shard = (keys if keys.num_rows else filters).column("shard")[0].as_py()
-    marks = [int.from_bytes(key[:8], "little") for key in keys.column("key").to_pylist()]
-    members = [CuckooFilter.from_bytes(data) for data in filters.column("filters")[0].as_py()] if filters.num_rows else []
+    marks = [_mark(key) for key in keys.column("key").to_pylist()]
+    members = _members(filters)
     known = [any(part.contains(mark) for part in members) for mark in marks]
-    if not members or members[-1].crowded(len(marks)):
-        members.append(CuckooFilter.sized_for(2 * len(marks)))
-    for mark, present in zip(marks, known):
-        if not present:
-            members[-1].insert(mark)
+    _add(members, [mark for mark, present in zip(marks, known) if not present])
     n = keys.num_rows
     return pa.table({
         "shard": pa.array([shard] * (n + 1), pa.int32()),
@@ -80,12 +96,21 @@ def _admit(_: tuple, keys: pa.Table, filters: pa.Table) -> pa.Table:
         "filters": pa.array([None] * n + [[part.to_bytes() for part in members]], pa.list_(pa.binary()))})
 
 
+def _remember(_: tuple, keys: pa.Table, filters: pa.Table) -> pa.Table:
+    """Add an entry for each key to a shard's filters."""
+    shard = (keys if keys.num_rows else filters).column("shard")[0].as_py()
+    members = _members(filters)
+    _add(members, [_mark(key) for key in keys.column("key").to_pylist()])
+    return pa.table({"shard": pa.array([shard], pa.int32()),
+                     "filters": pa.array([[part.to_bytes() for part in members]], pa.list_(pa.binary()))})
+
+
 def _forget(_: tuple, keys: pa.Table, filters: pa.Table) -> pa.Table:
     """Take keys without documents out of a shard's filter."""
     shard = filters.column("shard")[0].as_py()
-    members = [CuckooFilter.from_bytes(data) for data in filters.column("filters")[0].as_py()]
+    members = _members(filters)
     for key in keys.column("key").to_pylist():
-        any(part.delete(int.from_bytes(key[:8], "little")) for part in members)
+        any(part.delete(_mark(key)) for part in members)
     return pa.table({"shard": pa.array([shard], pa.int32()),
                      "filters": pa.array([[part.to_bytes() for part in members]], pa.list_(pa.binary()))})
 
@@ -133,8 +158,15 @@ class LineIndex:
         earlier = self._latest().select("key", F.col("n_docs").alias("n_before"), F.col("last_doc").alias("last_before"))
         merged = admitted.where("known").join(earlier, "key", "left").select(
             "shard", "key", (F.col("n_docs") + F.coalesce("n_before", F.lit(0))).alias("n_docs"),
-            F.greatest("last_doc", "last_before").alias("last_doc"), F.lit(self.generation).alias("generation"))
-        self._counts = self._counts.unionByName(fresh).unionByName(written(merged, f"{at}/merged"))
+            F.greatest("last_doc", "last_before").alias("last_doc"), F.lit(self.generation).alias("generation"),
+            F.col("n_before").isNull().alias("mistaken"))
+        merged = written(merged, f"{at}/merged")
+        mistaken = merged.where("mistaken").select("shard", "key")
+        if not mistaken.isEmpty():
+            self._filters = written(
+                mistaken.groupBy("shard").cogroup(self._filters.groupBy("shard"))
+                .applyInArrow(_remember, "shard int, filters array<binary>"), f"{at}/filters")
+        self._counts = self._counts.unionByName(fresh).unionByName(merged.drop("mistaken"))
         self._postings = self._postings.unionByName(arriving)
 
     def delete(self, doc_ids: DataFrame) -> None:
