@@ -93,7 +93,9 @@ def text_statistics(text: str | None) -> tuple:
         return float(np.arcsin(np.sqrt((count + 0.5) / (of + 20))))
 
     sample = min(n, 200)
-    distinct = np.mean([len(set(words[i:i + sample])) for i in range(0, n - sample + 1, sample)])
+    # The last window ends with the text, so that every word is in one.
+    starts = [*range(0, n - sample, sample), n - sample]
+    distinct = np.mean([len(set(words[i:i + sample])) for i in starts])
     return (n, chars, int(kinds[_SYMBOL]), repeated_lines, repeats,
             float(np.log((chars + 100) / (n + 20))), share(kinds[_SYMBOL] + kinds[32], chars),
             share(kinds[_CAPITAL], chars), share(kinds[_DIGIT], chars), share(repeats, n),
