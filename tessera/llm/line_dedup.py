@@ -6,7 +6,7 @@ tables in its folder:
 * ``postings``: the exact (key, doc_id) pairs of every inserted document, and the ids deleted since;
 * ``counts``: the exact reference counts, one row (key, n_docs, last_doc) for each change of a key.  The
   row of the latest generation holds;
-* ``filters``: cuckoo filters for each shard of the key space, with one entry for each key that has a count;
+* ``filters``: cuckoo filters for each shard of the key space (more shards as the index grows), with one entry for each key that has a count;
   a shard whose filter has filled up gets another one.  All filters have the same size, so keys that share an
   entry in one share it in all, and it does not matter from which of them a deletion takes it.
 
@@ -124,7 +124,7 @@ class LineIndex:
 
     def __init__(self, spark: SparkSession, folder: str, min_chars: int = MIN_CHARS):
         self.spark, self.folder, self.min_chars = spark, folder.rstrip("/"), min_chars
-        self.generation, self.shards = 0, 0
+        self.generation, self.shards, self.size = 0, 0, 0
         self._postings: DataFrame | None = None
         self._counts: DataFrame | None = None
         self._filters: DataFrame | None = None
@@ -132,6 +132,13 @@ class LineIndex:
     def _shard(self):
         return F.pmod(F.xxhash64("key"), F.lit(self.shards)).cast("int").alias("shard")
 
+    def _split(self, shards: int, at: str) -> None:
+        """Deal the keys into more shards, with new filters made from the counts."""
+        self.shards = shards
+        none = self.spark.createDataFrame([], "shard int, filters array<binary>")
+        self._filters = written(self._latest().select(self._shard(), "key").groupBy("shard").cogroup(
+            none.groupBy("shard")).applyInArrow(_remember, "shard int, filters array<binary>"), at)
+
     def insert(self, docs: DataFrame) -> None:
         """Count the lines of ``docs``."""
         self.generation += 1
@@ -139,8 +146,12 @@ class LineIndex:
         found = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
             _document_keys(self.min_chars), "key binary, doc_id bigint")
         arriving = written(found.distinct(), f"{at}/postings")
+        self.size += arriving.count()
+        needed = 1 + self.size // KEYS_PER_SHARD
         if not self.shards:
-            self.shards = 1 + arriving.count() // KEYS_PER_SHARD
+            self.shards = needed
+        elif needed >= 2 * self.shards:
+            self._split(needed, f"{at}/split")
         counts = arriving.groupBy("key").agg(F.count("doc_id").alias("n_docs"), F.max("doc_id").alias("last_doc"))
         stored = self._filters if self._filters is not None \
             else self.spark.createDataFrame([], "shard int, filters array<binary>")
