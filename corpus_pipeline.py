@@ -32,10 +32,24 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, once."""
-    groups = simhash_dedup.near_duplicate_groups(docs, SIMHASH_WORDS, SIMHASH_BITS)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.select(*COLUMNS).join(first, "doc_id").dropDuplicates(["doc_id"]).select(*COLUMNS)
+    """Keep the document with the smallest id of each group of near duplicates, once.
+
+    Rows that share an id but hold different texts are told apart by their fingerprints.  Rows without a doc_id
+    cannot be named and stay.
+    """
+    at = work_folder(spark, "near-duplicate-choice")
+    groups = written(simhash_dedup.near_duplicate_groups(docs, SIMHASH_WORDS, SIMHASH_BITS), f"{at}/groups")
+    # Only ids with several texts need the fingerprint; as a table of its own their list is usually small.
+    shared = written(groups.where("doc_id is not null").groupBy("doc_id").agg(
+        F.min("mark").alias("least"), F.max("mark").alias("most")).where("least != most").select(
+        "doc_id", F.lit(True).alias("shared")), f"{at}/shared")
+    first = groups.where("doc_id = component_id").groupBy("component", "doc_id").agg(F.min("mark").alias("mark"))
+    first = first.join(shared, "doc_id", "left").select(
+        "doc_id", F.when(F.col("shared"), F.col("mark")).otherwise(F.lit(0)).alias("mark"))
+    named = docs.select(*COLUMNS).where("doc_id is not null").join(shared, "doc_id", "left").withColumn(
+        "mark", simhash_dedup.fingerprint_of(F.when(F.col("shared"), F.col("text")), SIMHASH_WORDS))
+    kept = named.join(first, ["doc_id", "mark"], "left_semi").dropDuplicates(["doc_id", "mark"])
+    return kept.select(*COLUMNS).unionByName(docs.select(*COLUMNS).where("doc_id is null"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

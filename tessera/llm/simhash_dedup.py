@@ -20,9 +20,10 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.batches import bounded_slices, work_folder, written
@@ -61,6 +62,15 @@ def _fingerprints(shingle_words: int):
     return run
 
 
+def fingerprint_of(text: Column, shingle_words: int) -> Column:
+    """The fingerprint of a text as a column; that of a null text is 0."""
+    @F.pandas_udf("bigint")
+    def marks(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([simhash((text or "").encode(), shingle_words) for text in texts],
+                                  dtype=np.uint64).view(np.int64))
+    return marks(text)
+
+
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     """``doc_id, mark``: the fingerprint of each whole text, as the signed form of its 64 bits."""
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
@@ -189,12 +199,13 @@ def near_links(marks: DataFrame, max_bits: int) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
-    """``doc_id, mark, component_id`` for each row of ``docs``.
+    """``doc_id, mark, component_id, component`` for each row of ``docs``.
 
     Documents are linked when their fingerprints differ in at most ``max_bits`` bits, and ``component_id`` is
     the smallest doc_id that can be reached over such links.  Null and empty texts have fingerprint 0 and are
     linked like any other.  Rows without a doc_id get their group's id too but never name a group, unless all
-    its rows lack one; then the id is null.
+    its rows lack one; then the id is null.  ``component`` tells groups apart that share an id, because rows with
+    the same doc_id hold different texts.
     """
     folder = work_folder(docs.sparkSession, "near-duplicates")
     marked = written(fingerprints(docs, shingle_words), f"{folder}/marks")
@@ -203,5 +214,5 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int, max_bits: int) ->
     named = distinct.join(grouped.withColumnRenamed("node", "mark"), "mark", "left").withColumn(
         "component", F.coalesce("component", "mark"))
     ids = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    return marked.join(named.join(ids, "component").select("mark", "component_id"), "mark").select(
-        "doc_id", "mark", "component_id")
+    return marked.join(named.join(ids, "component").select("mark", "component_id", "component"), "mark").select(
+        "doc_id", "mark", "component_id", "component")
