@@ -33,7 +33,7 @@ PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 _GROUP = r"(?=[^\s0-9]*+[0-9])\S++"
 # Groups with digits, joined by single spaces or by a dash or slash between spaces.
 NUMBER = rf"(?<!\S){_GROUP}(?:\x20(?:[/-]\x20)?{_GROUP})*+"
-_BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+_BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
 _SPAN = "array<struct<start:int,stop:int,value:string,pattern:string>>"
 

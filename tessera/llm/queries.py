@@ -8,11 +8,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (byte_cnn, line_crf, line_dedup, outlier_rules, pii_bootstrap, positional_index, secret_scan,
-                         simhash_dedup, suffix_dedup, trie_bpe)
+from tessera.llm import (byte_cnn, collocations, line_crf, line_dedup, outlier_rules, pii_bootstrap, positional_index,
+                         prefix_crc, secret_scan, simhash_dedup, suffix_dedup, toxic_language, trie_bpe)
 from tessera.llm.batches import read_documents, work_folder
 
 GOOD_SCORE = 0.3
+TOXIC_SCORE = 0.3
 SIMHASH_WORDS = 4
 SIMHASH_BITS = 4
 
@@ -22,9 +23,9 @@ def vocabulary_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def held_out(doc_id: Column) -> Column:
-    """Whether a document is kept out of training: one in five, by the checksum of its id."""
-    return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
+def held_out(doc_id: Column, parts: int = 5, part: int = 0) -> Column:
+    """Whether a document is kept out of training: one in ``parts``, by the checksum of its id."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % parts == part, F.lit(False))
 
 
 def _joined_spans(spans: Column) -> Column:
@@ -94,15 +95,15 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in each document: counts of each format, and the places of all."""
-    def named(kinds: tuple[str, ...]) -> Column:
-        return F.concat(*[F.transform(kind, lambda span, kind=kind: F.struct(
-            F.lit(kind).alias("kind"), span["start"].alias("start"), span["stop"].alias("stop"))) for kind in kinds])
+    def named(kind: str) -> Column:
+        return F.transform(kind, lambda span: F.struct(
+            F.lit(kind).alias("kind"), span["start"].alias("start"), span["stop"].alias("stop")))
 
     formats = pii_bootstrap.KINDS[:4]
     return pii_bootstrap.find_personal_data(read_documents(spark, folder)).select(
         "doc_id", *[F.size(kind).cast("bigint").alias(f"n_{kind}") for kind in pii_bootstrap.KINDS],
-        F.sha2(_joined_spans(named(formats)), 256).alias("base_sha256"),
-        _joined_spans(named(pii_bootstrap.KINDS)).alias("spans"))
+        F.sha2(_joined_spans(F.concat(*map(named, formats))), 256).alias("base_sha256"),
+        _joined_spans(F.concat(*map(named, pii_bootstrap.KINDS))).alias("spans"))
 
 
 def document_language(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,3 +118,25 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Counts behind the quality rules for each document, and whether it is kept."""
     return outlier_rules.judge(read_documents(spark, folder)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document between 0 and 1, learned from the labelled documents that are not held out."""
+    def aside(doc_id: Column) -> Column:
+        return held_out(doc_id, 4, 2)
+
+    docs = read_documents(spark, folder)
+    evidence = toxic_language.fit_toxicity(docs, read_documents(spark, folder, "labels").where(~aside(F.col("doc_id"))))
+    return toxic_language.score_toxicity(docs, evidence).select(
+        "doc_id", aside(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight of each document by its likeness to the benchmark, and its place in a sample of a tenth."""
+    return prefix_crc.resample(read_documents(spark, folder), read_documents(spark, folder, "benchmark"), percent=10,
+                               max_words=1, seed=2024)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words stand together most strikingly."""
+    return collocations.collocations(read_documents(spark, folder))
