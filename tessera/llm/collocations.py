@@ -12,7 +12,6 @@ occur.  No count is looked up in a hash table.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
@@ -25,20 +24,21 @@ from pyspark.sql import functions as F
 
 from tessera.llm.batches import bounded_slices, work_folder, written
 
-PIECE_END = re.compile(r"[.,;:!?\x0A-\x0D]")
 UNKNOWN = "und"
 BITMAP_BITS = 1 << 27
-_FOLD = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ\t", "abcdefghijklmnopqrstuvwxyz ")
+# Texts are lower-cased, which leaves a capital free to mark the ends of pieces: punctuation and line ends.
+END = b"A"
+_FOLD = bytes(ord(END) if chr(c) in ".,;:!?\n\v\f\r" else c + 32 if 65 <= c <= 90 else c for c in range(256))
 _NEXT = np.uint64(0x9E3779B97F4A7C15)
 _COUNTS = "lang string, phrase string, n bigint"
 
 
-def pieces_of(text: str | None) -> list[list[str]]:
-    """The words of each piece of a text between punctuation or line ends; only A-Z are lower-cased."""
-    return [[word for word in piece.split(" ") if word] for piece in PIECE_END.split((text or "").translate(_FOLD))]
+def words_of(text: str | None) -> list[bytes]:
+    """The words of a text in order, with ``END`` between and after its pieces; only A-Z are lower-cased."""
+    return ((text or "").encode().translate(_FOLD) + END).replace(END, b" " + END + b" ").split()
 
 
-def _marks(lang: str, words: list[str]) -> np.ndarray:
+def _marks(lang: str, words: list[bytes]) -> np.ndarray:
     start = xxhash.xxh64_intdigest(lang)
     return np.fromiter((xxhash.xxh64_intdigest(word, start) for word in words), np.uint64, len(words))
 
@@ -48,7 +48,7 @@ def _joined_mark(marks: np.ndarray, size: int) -> np.ndarray:
     total = np.zeros(len(marks) - size + 1, np.uint64)
     for i in range(size):
         total = total * _NEXT + marks[i:len(marks) - size + 1 + i]
-    return (total ^ (total >> np.uint64(29))) % np.uint64(BITMAP_BITS)
+    return (total ^ (total >> np.uint64(29))) & np.uint64(BITMAP_BITS - 1)
 
 
 def frequent_bitmap(phrases: DataFrame) -> np.ndarray:
@@ -59,7 +59,7 @@ def frequent_bitmap(phrases: DataFrame) -> np.ndarray:
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places = np.array([_joined_mark(_marks(lang, words), len(words))[0] for lang, words in zip(
-                batch.column("lang").to_pylist(), (phrase.split(" ") for phrase in batch.column("phrase").to_pylist()))],
+                batch.column("lang").to_pylist(), (phrase.encode().split(b" ") for phrase in batch.column("phrase").to_pylist()))],
                 np.uint64)
             yield pa.record_batch([pa.array((places >> np.uint64(6)).astype(np.int64)),
                                    pa.array((np.uint64(1) << (places & np.uint64(63))).view(np.int64))], ["at", "bits"])
@@ -71,18 +71,22 @@ def frequent_bitmap(phrases: DataFrame) -> np.ndarray:
     return bitmap.view(np.uint64)
 
 
+def _batch(lang: str, phrases: list[bytes], counts: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
+                            pa.array(counts, pa.int64())], ["lang", "phrase", "n"])
+
+
 def _count_phrases(size: int, bitmap: np.ndarray | None):
     """Counts phrases of ``size`` words in each slice of the texts, if ``bitmap`` holds both their parts."""
     def one_language(lang: str, texts: list[str | None]) -> pa.RecordBatch:
-        numbers: dict[str, int] = defaultdict(count(1).__next__)
-        # A zero ends each piece.
-        coded = np.fromiter((number for text in texts for piece in pieces_of(text) if piece
-                             for number in (*map(numbers.__getitem__, piece), 0)), np.int64)
-        words = ["", *numbers]
+        numbers: dict[bytes, int] = defaultdict(count().__next__)
+        numbers[END]  # has number 0
+        coded = np.concatenate([np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+                                for words in map(words_of, texts)])
+        words = list(numbers)
         if size == 1:
             found = np.bincount(coded, minlength=len(words))[1:]
-            return pa.record_batch([pa.array([lang] * len(found)), pa.array(words[1:], pa.string()), pa.array(found)],
-                                   ["lang", "phrase", "n"])
+            return _batch(lang, words[1:], found)
         starts = np.arange(max(0, len(coded) - size + 1))
         if len(starts):
             places = _joined_mark(_marks(lang, words)[coded], size - 1)
@@ -97,10 +101,8 @@ def _count_phrases(size: int, bitmap: np.ndarray | None):
             code = np.unique(code * len(words) + coded[starts + i], return_inverse=True)[1]
         _, first, found = np.unique(code, return_index=True, return_counts=True)
         chosen = starts[first]
-        phrases = [" ".join(map(words.__getitem__, run)) for run in np.stack(
-            [coded[chosen + i] for i in range(size)], axis=1).tolist()]
-        return pa.record_batch([pa.array([lang] * len(found), pa.string()), pa.array(phrases, pa.string()), pa.array(
-            found, pa.int64())], ["lang", "phrase", "n"])
+        return _batch(lang, [b" ".join(map(words.__getitem__, run)) for run in np.stack(
+            [coded[chosen + i] for i in range(size)], axis=1).tolist()], found)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches, max_bytes=16 << 20):

@@ -142,9 +142,10 @@ def resample(docs: DataFrame, target: DataFrame, percent: int, max_words: int =
     gains = bucket_gains(bucket_counts(docs, max_words, buckets), bucket_counts(target, max_words, buckets))
     weighed = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
         _weigh(gains, max_words, seed), "doc_id bigint, n_words bigint, n_features bigint, weight bigint, score bigint")
-    rows = weighed.withColumn("usable", F.col("n_words") >= min_words)
-    out = ranked(rows, [F.desc("usable"), F.desc("score"), F.asc("doc_id"), F.asc("n_features")],
-                 work_folder(docs.sparkSession, "resampling"))
+    folder = work_folder(docs.sparkSession, "resampling")
+    # Dealing by ranges reads its input twice, so the texts are weighed before.
+    rows = written(weighed.withColumn("usable", F.col("n_words") >= min_words), f"{folder}/weighed")
+    out = ranked(rows, [F.desc("usable"), F.desc("score"), F.asc("doc_id"), F.asc("n_features")], folder)
     drawn = F.floor(out.agg(F.count_if("usable")).scalar() * percent / 100)
     return out.select("doc_id", "n_features", "weight", "score",
                       F.when(F.col("rank") <= drawn, F.col("rank")).cast("bigint").alias("rank"))

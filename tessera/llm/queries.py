@@ -126,7 +126,8 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
         return held_out(doc_id, 4, 2)
 
     docs = read_documents(spark, folder)
-    evidence = toxic_language.fit_toxicity(docs, read_documents(spark, folder, "labels").where(~aside(F.col("doc_id"))))
+    evidence = toxic_language.fit_toxicity(*[table.where(~aside(F.col("doc_id"))) for table in (
+        docs, read_documents(spark, folder, "labels"))])
     return toxic_language.score_toxicity(docs, evidence).select(
         "doc_id", aside(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
 
