@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import cooccurrence as co
+from tessera.operators import itemsets, suggestions
+from tessera.session import fresh_work_dir
 from tessera.sources.tables import read_table
 
 
@@ -86,6 +88,21 @@ def item_positions_sorted(spark: SparkSession, folder: str) -> DataFrame:
     return co.item_positions(_sequences(spark, folder))
 
 
+def frequent_itemsets(spark: SparkSession, folder: str, percent: int = 2) -> DataFrame:
+    """Sets of items, of any size, that at least ``percent`` % of the histories with items hold together."""
+    return itemsets.frequent_itemsets(itemsets.baskets_of(_sequences(spark, folder)), percent,
+                                      fresh_work_dir(spark, "frequent_itemsets"))
+
+
+def customer_next_items(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The ``k`` items each customer has not bought that most often follow what they bought."""
+    work, seqs = fresh_work_dir(spark, "customer_next_items"), _sequences(spark, folder)
+    shares = co.relative_freq_pairs(seqs)
+    shares.write.parquet(f"{work}/shares")
+    return suggestions.suggest_items(suggestions.owned_items(seqs),
+                                     spark.read.schema(shares.schema).parquet(f"{work}/shares"), k)
+
+
 # Items of every history and their 1-based positions, in DuckDB.
 _ITEMS_CTE = """
 seqs AS (
@@ -147,3 +164,14 @@ FROM positions GROUP BY item"""
 SECOND_THIRD_ITEMS_SQL = "WITH " + _ITEMS_CTE + """
 SELECT history_id, items[2] AS first, items[3] AS second
 FROM seqs WHERE len(items) >= 3"""
+
+
+CUSTOMER_NEXT_ITEMS_SQL = "WITH " + _PAIRS_CTE + """,
+counts AS (SELECT item, neighbor, count(*) AS n FROM pairs GROUP BY item, neighbor),
+freqs AS (SELECT item, neighbor, n / sum(n) OVER (PARTITION BY item) AS freq FROM counts),
+owned AS (SELECT DISTINCT customer_id, item FROM positions),
+scores AS (SELECT o.customer_id, f.neighbor AS item, round(sum(f.freq), 9) AS score
+           FROM owned o JOIN freqs f USING (item) GROUP BY o.customer_id, f.neighbor),
+ranked AS (SELECT s.*, row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, item) AS rank
+           FROM scores s ANTI JOIN owned o USING (customer_id, item) WHERE score > 0)
+SELECT customer_id, rank::INTEGER AS rank, item, score FROM ranked WHERE rank <= 5"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import accesslog as al
+from tessera.operators import visits
 from tessera.session import fresh_work_dir
 from tessera.sources.keyed import merge_new_keys
 from tessera.sources.tables import SCHEMAS, read_table
@@ -77,6 +78,16 @@ def path_requests(spark: SparkSession, folder: str) -> DataFrame:
     return al.path_requests(_logs(spark, folder))
 
 
+def host_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits of each host, which end after 30 minutes without a request."""
+    return visits.host_visits(visits.timed_requests(_logs(spark, folder)))
+
+
+def untimed_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine of the log lines without a readable time, which belong to no visit."""
+    return visits.reject_untimed(_logs(spark, folder))
+
+
 def access_log_merge(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Merge every access_log row into a table keyed by log_id and return the table.
 
@@ -164,3 +175,22 @@ WHERE len(f) >= 7 GROUP BY f[7]"""
 
 MERGED_LOG_TABLE_SQL = """
 SELECT DISTINCT log_id, source_file, line, ingested_at FROM access_log"""
+
+# strptime reads the clock as UTC, and the offset is taken off by hand.
+HOST_VISITS_SQL = """
+WITH fields AS (SELECT DISTINCT log_id, string_split(line, ' ') AS f FROM access_log),
+clocks AS (
+  SELECT log_id, f[1] AS host, f[5] AS zone,
+         try_strptime(CASE WHEN regexp_full_match(f[4], '\\[[0-9]{2}/[A-Z][a-z]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}')
+                      THEN f[4] END, '[%d/%b/%Y:%H:%M:%S') AS clock
+  FROM fields WHERE regexp_full_match(coalesce(f[5], ''), '[+-][0-9]{4}\\]')),
+requests AS (
+  SELECT log_id, host, epoch(clock)::BIGINT - (zone[1] || '1')::INTEGER * (zone[2:3]::INTEGER * 3600 + zone[4:5]::INTEGER * 60)
+         AS second
+  FROM clocks WHERE clock IS NOT NULL),
+marked AS (SELECT *, coalesce(second - lag(second) OVER (PARTITION BY host ORDER BY second) > 1800, true) AS begins FROM requests),
+numbered AS (SELECT *, sum(begins::INTEGER) OVER (PARTITION BY host ORDER BY second, log_id) AS visit FROM (
+  SELECT * REPLACE (row_number() OVER (PARTITION BY host, second ORDER BY begins DESC) = 1 AND begins AS begins) FROM marked))
+SELECT host, make_timestamp(min(second) * 1000000) AS started_at, make_timestamp(max(second) * 1000000) AS ended_at,
+       count(*)::BIGINT AS requests
+FROM numbered GROUP BY host, visit"""

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators import regression
 from tessera.operators import sampling as sm
 from tessera.operators import stats as st
 from tessera.sources.blocks import salary_records
@@ -169,6 +170,17 @@ def quake_bootstrap_report(spark: SparkSession, folder: str, seed: int = DEFAULT
     return report.orderBy("stage", "station")
 
 
+def salary_expected(spark: SparkSession, folder: str) -> DataFrame:
+    """Each member's salary beside what rank, discipline, sex and years lead one to expect: ``faculty_id, salary, expected``.
+
+    Members with an unknown value are left out.
+    """
+    members = clean_faculty(read_table(spark, folder, "faculty")).dropna()
+    finite = members.where(~F.isnan("salary") & (F.abs("salary") < float("inf")))
+    return regression.with_expected(finite, ["rank", "discipline", "sex"], ["yrs_since_phd", "yrs_service"], "salary").select(
+        "faculty_id", "salary", "expected")
+
+
 def salary_max(spark: SparkSession, folder: str) -> DataFrame:
     """The largest salary."""
     return st.max_value(read_table(spark, folder, "faculty"), "salary", "max_salary")
