@@ -7,7 +7,7 @@ below the shared checkpoint folder and reads it back, so a lost executor never r
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import line_dedup, outlier_rules, positional_index, simhash_dedup, trie_bpe
@@ -17,10 +17,23 @@ from tessera.llm.queries import SIMHASH_BITS, SIMHASH_WORDS, vocabulary_file
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
+def content_name() -> Column:
+    """A number made of id and text, by which texts that share an id, or have none, are told apart."""
+    return F.xxhash64(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+
+
+def without(spark: SparkSession, docs: DataFrame, unwanted: DataFrame, name: str) -> DataFrame:
+    """``docs`` without the rows whose ``content_name`` is a ``doc_id`` of ``unwanted``.
+
+    Written first, a short list has a known size, and Spark sends it to the documents instead of moving them.
+    """
+    listed = written(unwanted.select(F.col("doc_id").alias("name")).distinct(), work_folder(spark, name))
+    return docs.select(*COLUMNS, content_name().alias("name")).join(listed, "name", "left_anti").select(*COLUMNS)
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that fail the quality rules.  Rows without a doc_id cannot be named and stay."""
-    rejected = outlier_rules.judge(docs).where("not kept").select("doc_id").distinct()
-    return docs.select(*COLUMNS).join(rejected, "doc_id", "left_anti").select(*COLUMNS)
+    """Drop documents that fail the quality rules."""
+    return without(spark, docs, outlier_rules.judge(docs.withColumn("doc_id", content_name())).where("not kept"), "rejected")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -54,10 +67,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a ten-word passage of the benchmark."""
-    found = positional_index.contamination(docs, read_documents(spark, folder, "benchmark"),
-                                           work_folder(spark, "positional-index"))
-    leaked = found.where("n_hit > 0").select("doc_id").distinct()
-    return docs.select(*COLUMNS).join(leaked, "doc_id", "left_anti").select(*COLUMNS)
+    found = positional_index.contamination(
+        docs.withColumn("doc_id", content_name()), read_documents(spark, folder, "benchmark"),
+        work_folder(spark, "positional-index"))
+    return without(spark, docs, found.where("n_hit > 0"), "leaked")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
