@@ -126,14 +126,15 @@ def average_by_host(sizes: DataFrame) -> DataFrame:
 
 
 def byte_partials(sizes: DataFrame, part_col: str = "source_file") -> DataFrame:
-    """Mergeable summaries per ``part_col`` and host: ``part_col, host, total, n``."""
-    return sizes.groupBy(part_col, "host").agg(F.sum("size").alias("total"),
+    """Mergeable summaries per ``part_col`` and host: ``part_col, host, total decimal(38,0), n``."""
+    return sizes.groupBy(part_col, "host").agg(F.sum(F.col("size").cast("decimal(38,0)")).alias("total"),
                                                F.count(F.lit(1)).alias("n"))
 
 
 def merge_byte_partials(partials: DataFrame) -> DataFrame:
     """Merge ``(total, n)`` partials per host, then divide; never an average of averages."""
-    sums = partials.groupBy("host").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+    total = F.sum(F.col("total").cast("decimal(38,0)"))
+    sums = partials.groupBy("host").agg(total.alias("total"), F.sum("n").alias("n"))
     return sums.select("host", F.expr("total div n").alias("avg_bytes"))
 
 
@@ -141,7 +142,7 @@ def field9_sizes(logs: DataFrame) -> DataFrame:
     """Requests with a known non-zero size in field 9: ``log_id, host, size``.
 
     A line with fewer than 10 fields has size ``0``; sizes ``-``, empty and ``0`` are dropped, and so
-    are sizes that are not an optional sign followed by digits (see ``reject_field9_sizes``).
+    are sizes that are not an optional sign followed by digits (the quarantine of ``reject_access_log`` holds them).
     """
     fields = positional_fields(F.col("line"))
     size_raw = F.coalesce(field(fields, SIZE_FIELD), F.lit("0"))
@@ -151,25 +152,11 @@ def field9_sizes(logs: DataFrame) -> DataFrame:
     return sized.where(F.col("size").isNotNull()).distinct()
 
 
-def reject_field9_sizes(logs: DataFrame) -> DataFrame:
-    """Quarantine of field-9 sizes that are present but not integers: ``log_id, line, reason``."""
-    fields = positional_fields(F.col("line"))
-    size_raw = F.coalesce(field(fields, SIZE_FIELD), F.lit("0"))
-    bad = (~size_raw.isin(*NO_BODY_SIZES)) & parse_int64(size_raw).isNull()
-    rejected = logs.where(bad).select("log_id", "line", F.lit("bad_size").alias("reason"))
-    return rejected.distinct()
-
-
 def host_traffic(sizes: DataFrame) -> DataFrame:
     """``host, n, total``: kept requests and their byte total per host."""
     return sizes.groupBy("host").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("total"))
 
 
-def average_from_traffic(traffic: DataFrame) -> DataFrame:
-    """``host, avg_bytes`` = total div n."""
-    return traffic.select("host", F.expr("total div n").alias("avg_bytes"))
-
-
 def top_by_average(averages: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` hosts with the greatest ``avg_bytes``, ties by host: ``rank, host, avg_bytes``."""
     order = [F.desc("avg_bytes"), F.asc("host")]

@@ -155,12 +155,13 @@ def relative_freq_pairs(seqs: DataFrame) -> DataFrame:
     return frequencies_with_marginals(pair_counts(seqs), item_marginals(seqs))
 
 
-def relative_freq_stripes(seqs: DataFrame, part_col: str = "customer_id") -> DataFrame:
-    """Relative frequencies from one stripe per ``part_col`` and item, merged per item and normalised."""
-    counts = neighbor_pairs(seqs, "history_id", (part_col,)).groupBy(part_col, "item", "neighbor").agg(
+def relative_freq_stripes(seqs: DataFrame) -> DataFrame:
+    """Relative frequencies from one stripe per input partition and item, merged per item and normalised."""
+    placed = seqs.withColumn("part", F.spark_partition_id())
+    counts = neighbor_pairs(placed, "history_id", ("part",)).groupBy("part", "item", "neighbor").agg(
         F.count(F.lit(1)).alias("n"))
     entries = F.collect_list(F.struct("neighbor", "n"))
-    partial = counts.groupBy(part_col, "item").agg(F.map_from_entries(entries).alias("stripe"))
+    partial = counts.groupBy("part", "item").agg(F.map_from_entries(entries).alias("stripe"))
     return normalise_stripes(merge_stripes(partial))
 
 

@@ -2,8 +2,7 @@
 
 Sparse matrices are coordinate entries ``(i, j, v)``.  Their product is an equi-join on the inner
 index followed by a grouped sum; partial aggregation bounds the shuffle by the number of distinct
-output cells per partition, and adaptive execution splits an inner index that is much hotter than
-the rest.  Repeated coordinates do not need to be added up before the join: by distributivity the
+output cells per partition, and an inner index with very many entries is split over several tasks.  Repeated coordinates do not need to be added up before the join: by distributivity the
 product of the summed entries equals the sum of the products of the raw ones.
 
 The dense product multiplies a tall left matrix by a right matrix with a fixed number of rows.  The right
@@ -21,6 +20,9 @@ from tessera.functions.numbers import MINUS_INT
 DENSE_INNER = 40
 DENSE_WIDTH = 16
 
+# Entries of one inner index on one side that a task takes whole.
+HOT_ENTRIES = 100_000
+
 # Cell numbers are generated in blocks of this many.
 RANGE_BLOCK = 4096
 
@@ -57,11 +59,28 @@ def reject_coordinates(entries: DataFrame) -> DataFrame:
         "entry_id", "matrix", "line")
 
 
-def _terms(a: DataFrame, b: DataFrame) -> DataFrame:
-    """One ``i, j, v`` for each pair of entries that meet at an inner index."""
+def _terms(a: DataFrame, b: DataFrame, share: int = HOT_ENTRIES) -> DataFrame:
+    """One ``i, j, v`` for each pair of entries that meet at an inner index.
+
+    The entries of an inner index with over ``share`` of them on one side are dealt into as many parts as it takes, and
+    those of the other side go to each part, so that no task holds all terms of a busy index.
+    """
     left = a.select("i", F.col("j").alias("k"), F.col("v").alias("a"))
     right = b.select(F.col("i").alias("k"), "j", F.col("v").alias("b"))
-    return left.join(right, "k").select("i", "j", (F.col("a") * F.col("b")).alias("v"))
+    sides = left.select("k", F.lit(1).alias("l"), F.lit(0).alias("r")).unionByName(
+        right.select("k", F.lit(0).alias("l"), F.lit(1).alias("r"))).groupBy("k").agg(F.sum("l").alias("l"), F.sum("r").alias("r"))
+    hot = sides.where((F.greatest("l", "r") > share) & (F.least("l", "r") > 0)).select(
+        "k", *[F.ceil(F.col(side) / share).alias(side) for side in "lr"])
+    parts = {side: F.coalesce(F.col(side), F.lit(1).cast("bigint")) for side in "lr"}
+
+    def dealt(rows: DataFrame, own: str, other: str, *entry: str) -> DataFrame:
+        """``rows`` with the part of their own side, once for each part of the other."""
+        return rows.join(hot, "k", "left").withColumn(f"in_{own}", F.pmod(F.xxhash64(*entry), parts[own])).withColumn(
+            f"in_{other}", F.explode(F.sequence(F.lit(0).cast("bigint"), parts[other] - 1))).drop("l", "r")
+
+    keys = ["k", "in_l", "in_r"]
+    return dealt(left, "l", "r", "i", "a").join(dealt(right, "r", "l", "j", "b"), keys).select(
+        "i", "j", (F.col("a") * F.col("b")).alias("v"))
 
 
 def matched_product(a: DataFrame, b: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ per-partition generator, so a sample depends only on the seed and the data: repa
 lost task or rerunning the job gives the same rows, and copies of a key always get the same draw.
 Different streams (the base sample, the resamples) and different replicates give independent draws.
 
-A bootstrap over ``R`` replicates expands each base row into ``R`` rows, draws a Poisson(1) repeat
-count for each, and aggregates per ``(group, replicate)`` and then per group.  Both aggregations are
+A bootstrap over ``R`` replicates expands each base row into ``R`` rows, draws a Poisson(1) weight
+for each, and aggregates per ``(group, replicate)`` and then per group.  Both aggregations are
 combined map-side, so a group holding most of the rows still shuffles only one row per replicate and
 partition.
 """
@@ -75,23 +75,39 @@ def replicate_resamples(df: DataFrame, key: str, replicates: int, seed: int,
 
 
 def bootstrap(df: DataFrame, key: str, group: str, value: str, replicates: int, seed: int,
-              spread: Callable[[str], Column], spread_name: str) -> DataFrame:
+              spread: Callable[[Column, Column], Column], spread_name: str) -> DataFrame:
     """Bootstrap estimates per group from ``replicates`` resamples of ``df``.
 
-    Per replicate and group: the mean and ``spread(value)`` of the repeated rows.  Per group: the sums
-    over the replicates containing the group divided by ``replicates`` (a replicate missing the group
-    adds 0), and ``n_replicates``, the number of replicates containing it.
+    Per replicate and group: the mean of the drawn values and their ``spread``, a function of their number and of the
+    sum of their squared differences from the mean.  A row drawn several times counts with that weight and is not
+    repeated.  Per group: the sums over the replicates containing the group divided by ``replicates`` (a replicate
+    missing the group adds 0), and ``n_replicates``, the number of replicates containing it.
     """
-    resampled = replicate_resamples(df.select(key, group, value), key, replicates, seed)
-    per_rep = resampled.groupBy(group, "rep").agg(F.avg(value).alias("m"), spread(value).alias("s"))
+    drawn = df.select(key, group, F.col(value).cast("double").alias("_value")).withColumn(
+        "rep", F.explode(F.sequence(F.lit(1), F.lit(int(replicates))))).withColumn(
+        "_n", poisson_count(uniform(seed, "resample", F.col("rep"), F.col(key)))).where("_n > 0")
+    # Sums of squares stay exact to the last digits when values are taken from a point amid them.
+    middle = df.agg(F.avg(value)).scalar()
+    gap = F.col("_value") - middle
+    sums = drawn.groupBy(group, "rep").agg(
+        F.sum("_n").alias("n"), F.sum(F.col("_n") * gap).alias("s1"), F.sum(F.col("_n") * gap * gap).alias("s2"),
+        F.min("_value").alias("least"), F.max("_value").alias("most"))
+    square = F.when(F.col("least") == F.col("most"), 0.0).otherwise(
+        F.greatest(F.lit(0.0), F.col("s2") - F.col("s1") * F.col("s1") / F.col("n")))
+    per_rep = sums.select(group, (middle + F.col("s1") / F.col("n")).alias("m"), spread(F.col("n"), square).alias("s"))
     r = F.lit(float(replicates))
     return per_rep.groupBy(group).agg(
         (F.sum("m") / r).alias("mean"), (F.sum("s") / r).alias(spread_name),
         F.count(F.lit(1)).cast("int").alias("n_replicates"))
 
 
-def pop_variance(col: str) -> Column:
-    return F.var_pop(col)
+def population_variance(n: Column, square: Column) -> Column:
+    return square / n
+
+
+def sample_deviation(n: Column, square: Column) -> Column:
+    """Deviation with divisor n - 1, defined as 0 for one value."""
+    return F.when(n > 1, F.sqrt(square / (n - 1))).otherwise(0.0)
 
 
 def sample_stddev_or_zero(col: str) -> Column:

@@ -63,9 +63,8 @@ def neighbor_stripes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def relative_freq_stripes(spark: SparkSession, folder: str) -> DataFrame:
-    """Relative frequencies from stripes built per file, merged and normalised."""
-    histories = read_table(spark, folder, "histories").select("history_id", "file", "line")
-    return co.relative_freq_stripes(co.parse_sequences(histories, keep=("file",)), "file")
+    """Relative frequencies from stripes built per input partition, merged and normalised."""
+    return co.relative_freq_stripes(_sequences(spark, folder))
 
 
 def relative_freq_hybrid(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ field 9, treats short lines as size ``0`` and keeps only known non-zero sizes.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import accesslog as al
 from tessera.operators import visits
@@ -42,15 +43,18 @@ def host_avg_bytes(spark: SparkSession, folder: str) -> DataFrame:
     return al.average_by_host(al.last_field_sizes(_logs(spark, folder)))
 
 
+def _partials(spark: SparkSession, folder: str) -> DataFrame:
+    return al.byte_partials(al.last_field_sizes(_logs(spark, folder), keep=("source_file",)), "source_file")
+
+
 def host_byte_partials(spark: SparkSession, folder: str) -> DataFrame:
     """Per source file and host: total of last-field sizes and counted requests."""
-    sizes = al.last_field_sizes(_logs(spark, folder), keep=("source_file",))
-    return al.byte_partials(sizes, "source_file")
+    return _partials(spark, folder).withColumn("total", F.col("total").cast("bigint"))
 
 
 def host_avg_bytes_merged(spark: SparkSession, folder: str) -> DataFrame:
     """``host_avg_bytes`` computed by merging per-file (total, count) partials."""
-    return al.merge_byte_partials(host_byte_partials(spark, folder))
+    return al.merge_byte_partials(_partials(spark, folder))
 
 
 def host_traffic(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +64,7 @@ def host_traffic(spark: SparkSession, folder: str) -> DataFrame:
 
 def host_avg_nonzero_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """Truncated mean of known non-zero field-9 sizes per host."""
-    return al.average_from_traffic(host_traffic(spark, folder))
+    return al.average_by_host(al.field9_sizes(_logs(spark, folder)))
 
 
 def top_hosts_by_avg_bytes(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:

@@ -114,7 +114,7 @@ def salary_bootstrap(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED,
     """Bootstrap mean and population variance of salary per rank over resamples of one base sample."""
     base = _salary_base_sample(read_table(spark, folder, "faculty"), seed)
     return sm.bootstrap(base, "faculty_id", "rank", "salary", replicates, seed,
-                        sm.pop_variance, "variance")
+                        sm.population_variance, "variance")
 
 
 def salary_bootstrap_report(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED,
@@ -125,7 +125,7 @@ def salary_bootstrap_report(spark: SparkSession, folder: str, seed: int = DEFAUL
     population = st.mean_and_pop_variance(_salaries(faculty), ["rank"], "salary")
     sample = st.mean_and_pop_variance(base, ["rank"], "salary")
     boot = sm.bootstrap(base, "faculty_id", "rank", "salary", replicates, seed,
-                        sm.pop_variance, "variance")
+                        sm.population_variance, "variance")
     report = sm.stage_report([("population", population), ("sample", sample), ("bootstrap", boot)],
                              ["rank", "mean", "variance"])
     return report.orderBy("stage", "rank")
@@ -152,7 +152,7 @@ def quake_bootstrap(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED,
     """Bootstrap mean magnitude and sample deviation per station over resamples of one base sample."""
     base = _quake_base_sample(read_table(spark, folder, "quakes"), seed)
     boot = sm.bootstrap(base, "quake_id", "station", "mag", replicates, seed,
-                        sm.sample_stddev_or_zero, "stddev")
+                        sm.sample_deviation, "stddev")
     return boot.orderBy("station")
 
 
@@ -164,7 +164,7 @@ def quake_bootstrap_report(spark: SparkSession, folder: str, seed: int = DEFAULT
     population = st.mean_and_sample_stddev(_magnitudes(quakes), ["station"], "mag")
     sample = st.mean_and_sample_stddev(base, ["station"], "mag")
     boot = sm.bootstrap(base, "quake_id", "station", "mag", replicates, seed,
-                        sm.sample_stddev_or_zero, "stddev")
+                        sm.sample_deviation, "stddev")
     report = sm.stage_report([("population", population), ("sample", sample), ("bootstrap", boot)],
                              ["station", "mean", "stddev"])
     return report.orderBy("stage", "station")

@@ -12,29 +12,36 @@ from pyspark.sql import functions as F
 from tessera.functions.numbers import parse_int64
 
 BYTE_ORDER_MARK = "\ufeff"
-# The place after LF, CR LF, or a CR that no LF follows.
-_AFTER_LINE_END = r"(?<=\n)|(?<=\r)(?!\n)"
+# The places after LF and CR LF, and after a CR that no LF follows, which ends a line of text but not a record.
+_AFTER_LF = r"(?<=\n)"
+_AFTER_LONE_CR = r"(?<=\r)(?!\n)"
 # A comma with an even number of quotes after it.
 _FIELD_COMMA = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
 _DECIMAL = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 
-def file_lines(blocks: DataFrame) -> DataFrame:
+def file_lines(blocks: DataFrame, lone_cr: bool = True) -> DataFrame:
     """``file, line_no, offset, line`` of the files in ``block_id, file, content``.
 
+    Lines end in LF, CR LF or, with ``lone_cr``, in CR alone.
+
     ``offset`` counts the UTF-8 bytes before the line.  Lines come without their ending, and the first one
     without a byte order mark.  The running sums over a file sort one short row for each of its blocks.
     """
+    after_end = f"{_AFTER_LF}|{_AFTER_LONE_CR}" if lone_cr else _AFTER_LF
+    line_end = r"(?:\r?\n|\r)\z" if lone_cr else r"\r?\n\z"
     filled = blocks.where("content != ''")
     in_file = Window.partitionBy("file").orderBy("block_id")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    ends = F.size(F.split("content", _AFTER_LINE_END, -1)) - 1
+    ends = F.size(F.split("content", after_end, -1)) - 1
     borders = filled.select("file", "block_id", ends.alias("ends"), F.octet_length("content").alias("bytes"),
                             F.startswith("content", F.lit("\n")).alias("lf"), F.endswith("content", F.lit("\r")).alias("cr"))
     # An LF that follows the CR of the block before it is moved there.
     borders = borders.withColumn("gives", F.col("lf") & F.coalesce(F.lag("cr").over(in_file), F.lit(False))) \
         .withColumn("takes", F.coalesce(F.lead("gives").over(in_file), F.lit(False)))
     own_ends = F.col("ends") - F.col("gives").cast("int")
+    if not lone_cr:  # the CR before a moved LF was no line end of its own
+        own_ends += F.col("takes").cast("int")
     own_bytes = F.col("bytes") - F.col("gives").cast("int") + F.col("takes").cast("int")
     places = borders.select("block_id", "gives", "takes",
                             F.coalesce(F.sum(own_ends).over(earlier), F.lit(0)).alias("lines_before"),
@@ -42,7 +49,7 @@ def file_lines(blocks: DataFrame) -> DataFrame:
     whole = F.concat(F.when(F.col("gives"), F.expr("substring(content, 2)")).otherwise(F.col("content")),
                      F.when(F.col("takes"), "\n").otherwise(""))
     pieces = filled.join(places, "block_id").select(
-        "file", "block_id", "lines_before", "bytes_before", F.split(whole, _AFTER_LINE_END, -1).alias("pieces")).select(
+        "file", "block_id", "lines_before", "bytes_before", F.split(whole, after_end, -1).alias("pieces")).select(
         "file", "block_id", "lines_before", "bytes_before", F.size("pieces").alias("n"),
         F.posexplode("pieces").alias("place", "piece"))
     in_block = Window.partitionBy("block_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
@@ -57,7 +64,7 @@ def file_lines(blocks: DataFrame) -> DataFrame:
     lines = placed.where("not open").select("file", "line_no", "offset", "piece").unionByName(joined)
     marked = (F.col("line_no") == 1) & F.startswith("piece", F.lit(BYTE_ORDER_MARK))
     return lines.withColumn("piece", F.when(marked, F.expr("substring(piece, 2)")).otherwise(F.col("piece"))) \
-        .where("piece != ''").select("file", "line_no", "offset", F.regexp_replace("piece", r"[\r\n]+\z", "").alias("line"))
+        .where("piece != ''").select("file", "line_no", "offset", F.regexp_replace("piece", line_end, "").alias("line"))
 
 
 def _value(field: Column) -> Column:
@@ -71,7 +78,7 @@ def salary_records(blocks: DataFrame) -> DataFrame:
 
     A record is readable with seven fields, an integer id, and numbers or nothing as years and salary.
     """
-    lines = file_lines(blocks).where((F.col("line_no") > 1) & (F.trim("line") != ""))
+    lines = file_lines(blocks, lone_cr=False).where((F.col("line_no") > 1) & (F.trim("line") != ""))
     fields = lines.select("file", "line_no", "line", F.transform(F.split("line", _FIELD_COMMA, -1), _value).alias("f"))
     text = [F.get("f", F.lit(i)) for i in range(7)]
     typed = fields.select(

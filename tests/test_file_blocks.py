@@ -59,3 +59,11 @@ def test_salary_records(spark):
 def test_every_record_is_loaded_or_rejected(spark, sf001):
     loaded, rejected = stats.faculty_csv_load(spark, sf001), stats.faculty_csv_rejects(spark, sf001)
     assert loaded.count() > 5 * rejected.count() > 0
+
+
+def test_a_lone_cr_stays_inside_its_record(spark):
+    content = 'id,rank,discipline,phd,service,sex,salary\r\n7,"Prof\rX",A,3,2,Male,9\r\n8,Prof,A,3,2,Male,9\n'
+    blocks = spark.createDataFrame([(1, "f", content[:50]), (2, "f", content[50:])], "block_id bigint, file string, content string")
+    rows = salary_records(blocks).collect()
+    assert sorted((r.faculty_id, r["rank"], r.salary, r.readable) for r in rows) == [
+        (7, "Prof\rX", 9.0, True), (8, "Prof", 9.0, True)]

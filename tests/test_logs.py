@@ -8,6 +8,7 @@ import re
 import pytest
 
 from tessera.operators import accesslog as al
+from tessera.plans import logs as plans
 from tessera.sources.keyed import merge_new_keys
 
 T = datetime.datetime(2026, 3, 1, 12, 0, 0)
@@ -86,3 +87,12 @@ def test_merge_is_idempotent(spark, logs, scratch):
     merge_new_keys(spark, logs.where("log_id > 5"), target, "log_id")
     table = spark.read.parquet(target)
     assert table.count() == table.select("log_id").distinct().count() == 9
+
+
+def test_averages_of_sizes_beyond_64_bits(spark, tmp_path):
+    size = 9 * 10 ** 18
+    rows = [(i, f"f{i}", f'h - - [01/Mar/2026:00:00:0{i} +0000] "GET / HTTP/1.1" 200 {size}', None) for i in range(3)]
+    spark.createDataFrame(rows, "log_id bigint, source_file string, line string, ingested_at timestamp").write.parquet(
+        f"{tmp_path}/access_log.parquet")
+    for query in (plans.host_avg_bytes, plans.host_avg_bytes_merged, plans.host_avg_nonzero_bytes, plans.top_hosts_by_name):
+        assert [tuple(r) for r in query(spark, str(tmp_path)).collect()] == [("h", size)]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -127,3 +130,20 @@ def test_random_sparse_products_match_numpy(spark):
     got = {(r.i, r.j): r.v for r in mx.touched_product(a, b).collect()}
     assert got == {(i, j): int(c[i - 1, j - 1]) for i in range(1, m + 1) for j in range(1, p + 1)
                    if i in rows_a or j in cols_b}
+
+
+def test_busy_inner_index_is_split(spark):
+    rng = random.Random(4)
+    a, b = ([(rng.randrange(40), rng.choice([1, 1, 1, 2, 3]), rng.randrange(-5, 6)) for _ in range(300)] for _ in range(2))
+    left, right = (spark.createDataFrame(rows, "i bigint, j bigint, v bigint") for rows in (
+        a, [(k, j, v) for j, k, v in b]))
+    want = Counter((i, j) for i, k, _ in a for j, l, _ in b if k == l)
+    terms = mx._terms(left, right, share=20)
+    assert Counter((r.i, r.j) for r in terms.collect()) == want
+    sums = Counter()
+    for i, k, v in a:
+        for j, l, w in b:
+            if k == l:
+                sums[i, j] += v * w
+    got = {(r.i, r.j): r.v for r in terms.groupBy("i", "j").sum("v").toDF("i", "j", "v").collect()}
+    assert got == {cell: sums[cell] for cell in want}

@@ -63,7 +63,7 @@ def test_bootstrap_aggregates_the_resamples_exactly(spark):
     reps = sm.replicate_resamples(base, "id", 20, seed=9).toPandas()
     per_rep = reps.groupby(["g", "rep"])["x"].agg(m="mean", s=lambda x: x.var(ddof=0)).reset_index()
     want = per_rep.groupby("g").agg(mean=("m", "sum"), var=("s", "sum"), n=("m", "size"))
-    got = sm.bootstrap(base, "id", "g", "x", 20, 9, sm.pop_variance, "variance").toPandas()
+    got = sm.bootstrap(base, "id", "g", "x", 20, 9, sm.population_variance, "variance").toPandas()
     got = got.set_index("g").sort_index()
     assert list(got.index) == list(want.index)
     assert got["mean"].tolist() == pytest.approx((want["mean"] / 20).tolist())
