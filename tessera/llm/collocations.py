@@ -33,9 +33,9 @@ _NEXT = np.uint64(0x9E3779B97F4A7C15)
 _COUNTS = "lang string, phrase string, n bigint"
 
 
-def words_of(text: str | None) -> list[bytes]:
-    """The words of a text in order, with ``END`` between and after its pieces; only A-Z are lower-cased."""
-    return ((text or "").encode().translate(_FOLD) + END).replace(END, b" " + END + b" ").split()
+def words_of(text: bytes | None) -> list[bytes]:
+    """The words of a UTF-8 text in order, with ``END`` between and after its pieces; only A-Z are lower-cased."""
+    return ((text or b"").translate(_FOLD) + END).replace(END, b" " + END + b" ").split()
 
 
 def _marks(lang: str, words: list[bytes]) -> np.ndarray:
@@ -78,7 +78,7 @@ def _batch(lang: str, phrases: list[bytes], counts: np.ndarray) -> pa.RecordBatc
 
 def _count_phrases(size: int, bitmap: np.ndarray | None):
     """Counts phrases of ``size`` words in each slice of the texts, if ``bitmap`` holds both their parts."""
-    def one_language(lang: str, texts: list[str | None]) -> pa.RecordBatch:
+    def one_language(lang: str, texts: list[bytes | None]) -> pa.RecordBatch:
         numbers: dict[bytes, int] = defaultdict(count().__next__)
         numbers[END]  # has number 0
         coded = np.concatenate([np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
@@ -106,8 +106,8 @@ def _count_phrases(size: int, bitmap: np.ndarray | None):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches, max_bytes=16 << 20):
-            texts: dict[str, list[str | None]] = defaultdict(list)
-            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
+            texts: dict[str, list[bytes | None]] = defaultdict(list)
+            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist()):
                 texts[lang].append(text)
             for lang, own in texts.items():
                 yield one_language(lang, own)
