@@ -10,6 +10,8 @@ from tessera.operators import accesslog as al
 from tessera.operators import cooccurrence as co
 from tessera.operators import wordcount as wc
 from tessera.streaming import queries as streams
+from tessera.streaming import results
+from tessera.streaming.results import read_result, write_changes
 
 
 def _drop(spark, rows, schema, folder, table, part):
@@ -25,12 +27,12 @@ def test_word_count_stream_survives_restart(spark, scratch):
     output, checkpoint = f"{scratch}/out", f"{scratch}/ck"
     _drop(spark, first, schema, scratch, "corpus_lines", 1)
     streams.start_word_count_stream(spark, scratch, output, checkpoint, available_now=True).awaitTermination()
-    after_first = {r.word: r.n for r in spark.read.parquet(output).collect()}
+    after_first = {r.word: r.n for r in read_result(spark, output, *streams.WORD_COUNTS).collect()}
     assert after_first == {"x": 3, "y": 1, "z": 1}
 
     _drop(spark, second, schema, scratch, "corpus_lines", 2)
     streams.start_word_count_stream(spark, scratch, output, checkpoint, available_now=True).awaitTermination()
-    got = {r.word: r.n for r in spark.read.parquet(output).collect()}
+    got = {r.word: r.n for r in read_result(spark, output, *streams.WORD_COUNTS).collect()}
     unique = {r[0]: r for r in first + second}.values()
     want = {r.word: r.n for r in wc.word_count(spark.createDataFrame(list(unique), schema)).collect()}
     assert got == want == {"x": 3, "y": 1, "z": 2, "Z": 1}
@@ -59,3 +61,22 @@ def test_host_average_stream_drops_copies(spark, scratch):
                                            max_files_per_trigger=1)
     batch = al.average_by_host(al.last_field_sizes(spark.createDataFrame(rows, schema)))
     assert sorted(result.collect()) == sorted(batch.collect())
+
+
+def test_batches_write_changed_keys_and_readers_see_whole_versions(spark, scratch, monkeypatch):
+    monkeypatch.setattr(results, "FULL_EVERY", 3)
+    schema, keys = streams.WORD_COUNTS
+    write = write_changes(scratch, schema, keys)
+
+    def now():
+        return {r.word: r.n for r in read_result(spark, scratch, schema, keys).collect()}
+
+    assert now() == {}
+    batches = [[("a", 1), ("b", 1)], [("b", 2)], [("c", 1)], [("a", 5)]]
+    for i, rows in enumerate(batches):
+        write(spark.createDataFrame(rows, schema), i)
+    assert now() == {"a": 5, "b": 2, "c": 1}
+    assert [spark.read.parquet(f"{scratch}/changes/batch={i}").count() for i in range(4)] == [2, 1, 3, 1]
+    write(spark.createDataFrame([("a", 9)], schema), 3)  # delivered again
+    spark.createDataFrame([("z", 1)], schema).write.parquet(f"{scratch}/changes/batch=4")  # not finished
+    assert now() == {"a": 5, "b": 2, "c": 1}
