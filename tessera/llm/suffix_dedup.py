@@ -160,7 +160,8 @@ def _contexts(length: int, buckets: int):
             for row in batch.to_pylist():
                 text, sizes = _unpack(row["data"]), np.frombuffer(row["sizes"], np.int64)
                 hashes, firsts, lasts = anchors(text, sizes, length)
-                doc, same = _doc_numbers(np.frombuffer(row["ids"], np.int64), sizes, firsts)
+                ids = np.frombuffer(row["ids"], np.int64)
+                doc, same = _doc_numbers(ids, sizes, firsts)
                 keys, _, number = _names(hashes, same, buckets)
                 bucket = (keys >> np.uint64(32)).astype(np.int64)
                 flags = np.zeros(len(keys), bool)
@@ -176,11 +177,12 @@ def _contexts(length: int, buckets: int):
                     first, size = firsts[own], lasts[own] - firsts[own] + length
                     _, kept, which = np.unique(_marks(text, first, size), return_index=True, return_inverse=True)
                     place = _ranges(first[kept], size[kept])
+                    used, holder = np.unique(doc[own], return_inverse=True)
                     yield pa.record_batch([
-                        pa.array([b], pa.int32()), pa.array([row["batch"]], pa.int64()), pa.array([row["ids"]]),
+                        pa.array([b], pa.int32()), pa.array([row["batch"]], pa.int64()), pa.array([ids[used].tobytes()]),
                         pa.array([zstandard.ZstdCompressor(level=3).compress(text[place].tobytes())]),
                         pa.array([size[kept].astype(np.uint16).tobytes()]), pa.array([which.astype(np.uint32).tobytes()]),
-                        pa.array([doc[own].astype(np.uint32).tobytes()]), pa.array([first.astype(np.uint32).tobytes()])],
+                        pa.array([holder.astype(np.uint32).tobytes()]), pa.array([first.astype(np.uint32).tobytes()])],
                         ["bucket", "batch", "ids", "data", "sizes", "which", "docs", "starts"])
     return run
 
