@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -39,6 +40,15 @@ def test_itemsets_of_nothing(spark):
     assert itemsets.frequent_itemsets(itemsets.baskets_of(sequences(spark, [" "])), 2, fresh_work_dir(spark, "sets")).count() == 0
 
 
+def test_itemsets_write_no_rows_for_sets_of_each_basket(spark, monkeypatch):
+    monkeypatch.setattr(itemsets, "BLOCK_BITS", 7 * 500)
+    monkeypatch.setattr(itemsets, "CANDIDATES", 10)
+    folder = fresh_work_dir(spark, "sets")
+    rows = itemsets.frequent_itemsets(itemsets.baskets_of(sequences(spark, ["a b c d e f g"] * 3001)), 50, folder).collect()
+    assert len(rows) == 127 and {r.n for r in rows} == {3001}
+    assert sum(spark.read.parquet(str(table)).count() for table in Path(folder.removeprefix("file:")).iterdir()) < 1000
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 def test_suggestions_match_sql(spark, data_root, tables):
     folder = f"{data_root}/{tables}"
