@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SLICE_BYTES = 4 << 20
 
+BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def read_documents(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
     """The table ``table`` below ``folder``."""
@@ -31,6 +33,18 @@ def bounded_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             yield batch.slice(start, stop - start)
 
 
+def returning_memory(run: BatchFunction) -> BatchFunction:
+    """``run`` for ``mapInArrow``, after which Arrow gives the memory it no longer uses back to the system.
+
+    Spark keeps the Python workers of finished tasks for later ones.  Arrow would keep the space of a task's
+    batches there, and the idle workers of an executor would hold it beside those at work.
+    """
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+    return task
+
+
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new folder below the shared checkpoint folder, for the tables one run writes between steps.
 

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.batches import bounded_slices, written
+from tessera.llm.batches import bounded_slices, returning_memory, written
 from tessera.llm.cuckoo import CuckooFilter
 
 MIN_CHARS = 20
@@ -144,7 +144,7 @@ class LineIndex:
         self.generation += 1
         at = f"{self.folder}/{self.generation:05d}"
         found = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
-            _document_keys(self.min_chars), "key binary, doc_id bigint")
+            returning_memory(_document_keys(self.min_chars)), "key binary, doc_id bigint")
         arriving = written(found.distinct(), f"{at}/postings")
         self.size += arriving.count()
         needed = 1 + self.size // KEYS_PER_SHARD
@@ -248,4 +248,4 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex, min_docs: int = MIN_D
     rows = docs.select(F.col("doc_id").cast("bigint"), *carry, F.col("text").cast("string"))
     schema = "".join(f"`{name}` {rows.schema[name].dataType.simpleString()}, " for name in ("doc_id", *carry))
     return rows.join(index.surplus(min_docs), "doc_id", "left").select("doc_id", *carry, "text", "surplus").mapInArrow(
-        _rewrite(index.min_chars), schema + "text string, n_lines bigint, n_dropped bigint")
+        returning_memory(_rewrite(index.min_chars)), schema + "text string, n_lines bigint, n_dropped bigint")

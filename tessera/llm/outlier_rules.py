@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.batches import bounded_slices, work_folder, written
+from tessera.llm.batches import bounded_slices, returning_memory, work_folder, written
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -170,7 +170,7 @@ def judge(docs: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFrame:
     found = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"),
                         F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"),
                         F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"))
-    stats = written(found.mapInArrow(_statistics, ", ".join(
+    stats = written(found.mapInArrow(returning_memory(_statistics), ", ".join(
         ["lang string, source string, doc_id bigint", *[f"{name} bigint" for name in _COUNTS],
          *[f"{name} double" for name in FEATURES]])), f"{folder}/statistics")
     stats = stats.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.batches import bounded_slices, written
+from tessera.llm.batches import bounded_slices, returning_memory, written
 
 WINDOW_WORDS = 10
 PHRASE_BLOCK_BYTES = 16 << 20
@@ -70,7 +70,7 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def build_index(docs: DataFrame, path: str) -> DataFrame:
     """Write the index of all words of ``docs`` (``doc_id``, ``text``) to ``path`` and return its segments."""
     return written(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-                   .mapInArrow(_segments, _SEGMENT), path)
+                   .mapInArrow(returning_memory(_segments), _SEGMENT), path)
 
 
 def match_starts(lists: list[np.ndarray], slop: int = 0) -> np.ndarray:
@@ -160,7 +160,7 @@ def find_phrases(index: DataFrame, items: DataFrame, window_words: int = WINDOW_
               "matches array<struct<item_id:string,start:int,stop:int>>")
     found = None
     for block in blocks:
-        part = index.mapInArrow(_search(block, slop), schema)
+        part = index.mapInArrow(returning_memory(_search(block, slop)), schema)
         found = part if found is None else found.unionByName(part)
     if len(blocks) > 1:
         found = found.groupBy("segment", "place").agg(

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.batches import bounded_slices, work_folder, written
+from tessera.llm.batches import bounded_slices, returning_memory, work_folder, written
 from tessera.llm.components import connected_components
 
 HASH_SEED = 42
@@ -74,7 +74,7 @@ def fingerprint_of(text: Column, shingle_words: int) -> Column:
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     """``doc_id, mark``: the fingerprint of each whole text, as the signed form of its 64 bits."""
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
-        _fingerprints(shingle_words), "doc_id bigint, mark bigint")
+        returning_memory(_fingerprints(shingle_words)), "doc_id bigint, mark bigint")
 
 
 def _pieces(count: int) -> list[tuple[int, int]]:
@@ -195,7 +195,7 @@ def near_links(marks: DataFrame, max_bits: int) -> DataFrame:
         .select("key", F.least("chunk", "other").alias("first"), F.greatest("chunk", "other").alias("second"),
                 "chunk", "mark")
     ordered = work.repartition("key", "first", "second").sortWithinPartitions("key", "first", "second")
-    return ordered.mapInArrow(_compare(max_bits), "a bigint, b bigint")
+    return ordered.mapInArrow(returning_memory(_compare(max_bits)), "a bigint, b bigint")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:

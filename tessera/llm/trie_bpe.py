@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer
 from tokenizers.pre_tokenizers import Split
 
-from tessera.llm.batches import bounded_slices
+from tessera.llm.batches import bounded_slices, returning_memory
 
+SLICE_BYTES = 1 << 20  # the words of a slice take some fifteen times its size
 WORDS_KEPT = 250_000
 PAIRS_KEPT = 250_000
 WORD_END = "</w>"
@@ -188,10 +189,10 @@ def _map(spec, carried: list[str], source: str, target: str, kind: pa.DataType,
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         change = prepare(spec.value)
-        for batch in bounded_slices(batches, source):
+        for batch in bounded_slices(batches, source, SLICE_BYTES):
             values = change(batch.column(source).to_pylist())
             yield pa.record_batch([*map(batch.column, carried), pa.array(values, kind)], [*carried, target])
-    return run
+    return returning_memory(run)
 
 
 def _vocabulary(docs: DataFrame, vocab_file: str):
