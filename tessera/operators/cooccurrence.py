Bring a customer's histories together before forming pairs (customer_pair_counts)

Symptom: Counting pairs per customer spilled to disk and shuffled every pair.
Evidence: On 230,000 histories the tasks that read them held 28 million pairs that hardly ever repeat: 113 MB spilled, 285 MB shuffled, 6018 JVM CPU seconds per input GB.
Fix: Shuffle the histories by customer and count pairs where they are made. The number of partitions follows from the number of pairs, and customers with very many pairs are divided by item.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1407 -> 659 s, shuffle 3.74 -> 0.35 GB, spill 2.28 -> 0.00 GB, read 0.07 -> 0.19 GB, longest task 86 -> 4 s, peak JVM execution memory of a task 973 -> 268 MB; at 6 GB of input CPU 8003 -> 3497 s, shuffle 22.31 -> 2.06 GB, spill 39.37 -> 0.00 GB, read 0.40 -> 1.15 GB, longest task 270 -> 5 s, peak JVM execution memory of a task 3643 -> 268 MB; with hot keys, at 1 GB of input CPU 1457 -> 758 s, shuffle 3.74 -> 0.34 GB, spill 2.28 -> 0.00 GB, read 0.07 -> 0.19 GB, longest task 88 -> 4 s, peak JVM execution memory of a task 973 -> 268 MB.

@@ -7,8 +7,9 @@ of ``u`` looks forward until the next occurrence of ``u`` or the end of the sequ
 windows of ``u`` tile everything after its first occurrence.  Pairs are directed and there are no
 self-pairs.
 
-Everything below is built from array expressions and aggregations, so a sequence never leaves the
-task that read it until its pairs are partially aggregated; the only shuffles carry aggregated counts.
+Everything below is built from array expressions and aggregations.  Counts over all sequences are partially
+aggregated in the task that read a sequence, and the shuffles carry aggregated counts.  Counts per sequence or group
+are nearly as many as the pairs, so there the sequences are shuffled and their pairs are counted where they are made.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from tessera.functions.text import split_nonempty
 # dropped, and tabs or other characters stay inside items.
 ITEM_SEPARATOR = " "
 
+# Pairs of groups that one task should count; each takes some 150 bytes of its memory.
+TASK_PAIRS = 1_000_000
+
 
 def line_items(line: Column) -> Column:
     """The ordered items of a sequence line; an empty or all-space line gives an empty list."""
@@ -66,9 +70,27 @@ def pair_counts_by_sequence(seqs: DataFrame, id_col: str = "history_id",
 
 
 def grouped_pair_counts(seqs: DataFrame, group_col: str) -> DataFrame:
-    """Pair counts per ``group_col`` (e.g. a customer), adding up that group's separate sequences."""
-    pairs = neighbor_pairs(seqs, "history_id", (group_col,))
-    return pairs.groupBy(group_col, "item", "neighbor").agg(F.count(F.lit(1)).alias("n"))
+    """Pair counts per ``group_col`` (e.g. a customer), adding up that group's separate sequences.
+
+    The sequences of a group are brought together before their pairs are formed, because the pairs take many times
+    their room and few are alike.  The lengths tell beforehand how many pairs there can be, and the number of
+    partitions follows from that.  A group of more than ``TASK_PAIRS`` is divided by item into parts, and a sequence
+    goes to the parts that its items belong to.
+    """
+    pairs = F.sum(F.expr("size(items) * (size(items) - 1L) div 2"))
+    partitions = max(int(seqs.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                     (seqs.agg(pairs).first()[0] or 0) // TASK_PAIRS + 1)
+    large = seqs.groupBy(F.col(group_col).alias("large")).agg(F.ceil(pairs / TASK_PAIRS).alias("parts")).where("parts > 1")
+    sized = seqs.join(large, F.col(group_col).eqNullSafe(F.col("large")), "left").select(
+        *seqs.columns, F.coalesce("parts", F.lit(1)).alias("parts"))
+
+    def part_of(item: Column) -> Column:
+        return F.pmod(F.xxhash64(item), F.col("parts"))
+
+    dealt = sized.withColumn("part", F.explode(F.array_distinct(F.transform("items", part_of)))).repartition(
+        partitions, group_col, "part")
+    own = neighbor_pairs(dealt, "history_id", (group_col, "parts", "part")).where(part_of(F.col("item")) == F.col("part"))
+    return own.groupBy(group_col, "part", "item", "neighbor").agg(F.count(F.lit(1)).alias("n")).drop("part")
 
 
 def pair_counts(seqs: DataFrame) -> DataFrame:

@@ -117,6 +117,27 @@ def test_customer_counts_add_histories(seqs):
     assert got == dict(want)
 
 
+def test_customer_counts_form_pairs_after_their_shuffle(seqs, capsys):
+    co.grouped_pair_counts(seqs, "customer_id").explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Generate explode") < plan.index("Exchange")
+
+
+def test_customers_divided_by_item_keep_their_counts(spark, monkeypatch):
+    # Made-up histories: one customer and the rows without a customer hold most of them, and one row comes twice.
+    rows = [(i, (7, None, i)[i % 3], " ".join(f"P{(i * k) % 11}" for k in range(1, 9))) for i in range(60)]
+    rows += [rows[0], (60, 7, None), (61, None, ""), (None, 7, "P1 P2")]
+    want = Counter()
+    for _, customer, line in rows:
+        for (item, neighbor), n in brute_pairs(line).items():
+            want[customer, item, neighbor] += n
+    monkeypatch.setattr(co, "TASK_PAIRS", 100)
+    seqs = co.parse_sequences(spark.createDataFrame(rows, "history_id bigint, customer_id bigint, line string"))
+    counts = co.grouped_pair_counts(seqs, "customer_id")
+    assert Counter(map(tuple, counts.collect())) == Counter((*key, n) for key, n in want.items())
+    assert co.grouped_pair_counts(seqs.limit(0), "customer_id").isEmpty()
+
+
 def test_item_counts_and_top_neighbors(seqs):
     occ = Counter(p for _, _, line in LINES for p in (line or "").split(" ") if p)
     got = {r.item: r.n for r in co.item_counts(seqs).collect()}
