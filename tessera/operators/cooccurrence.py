Form item pairs in compiled code (customer_next_items)

Symptom: Suggestions used more CPU on forming and counting pairs than on scoring.
Evidence: Array filters with a function for each element keep Spark from compiling the stage. Forming pairs took 22 of about 50 task seconds on 230,000 histories, and item totals took 6.
Fix: Compare items after the rest of a history is unnested, and count other items with array_remove, so both stages are compiled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 864 -> 674 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 37 -> 25 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4208 -> 2895 s, shuffle 1.63 -> 1.63 GB, spill 1.17 -> 1.10 GB, read 1.11 -> 1.11 GB, longest task 121 -> 93 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 935 -> 682 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 40 -> 28 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -53,8 +53,8 @@ def neighbor_pairs(seqs: DataFrame, id_col: str = "history_id",
     cols = (id_col, *keep)
     firsts = _first_occurrences(seqs, cols)
     tail = F.slice("items", F.col("pos") + 2, F.greatest(F.size("items"), F.lit(1)))
-    later_others = F.filter(tail, lambda other: other != F.col("item"))
-    return firsts.select(*cols, "item", F.explode(later_others).alias("neighbor"))
+    later = firsts.select(*cols, "item", F.explode(tail).alias("neighbor"))
+    return later.where(F.col("neighbor") != F.col("item"))
 
 
 def pair_counts_by_sequence(seqs: DataFrame, id_col: str = "history_id",
@@ -110,8 +110,8 @@ def item_marginals(seqs: DataFrame, id_col: str = "history_id") -> DataFrame:
     the positions after ``p`` holding another item number ``L - p - c``.
     """
     firsts = _first_occurrences(seqs, (id_col,))
-    occurrences = F.size(F.filter("items", lambda other: other == F.col("item")))
-    per_sequence = firsts.select("item", (F.size("items") - F.col("pos") - occurrences).alias("total"))
+    others = F.size(F.array_remove("items", F.col("item")))
+    per_sequence = firsts.select("item", (others - F.col("pos")).alias("total"))
     totals = per_sequence.groupBy("item").agg(F.sum("total").alias("total"))
     return totals.where(F.col("total") > 0)
 

@@ -117,6 +117,18 @@ def test_customer_counts_add_histories(seqs):
     assert got == dict(want)
 
 
+def test_pairs_and_totals_are_formed_in_compiled_code(spark, capsys):
+    items = [["a", "b", None, "a", "c", "b"], ["b", None], [None], [], None]
+    seqs = spark.createDataFrame(list(enumerate(items)), "history_id bigint, items array<string>")
+    pairs, totals = co.neighbor_pairs(seqs), co.item_marginals(seqs)
+    pairs.explain()
+    totals.explain()
+    assert "lambda" not in capsys.readouterr().out
+    assert Counter((r.item, r.neighbor) for r in pairs.collect()) == {
+        ("a", "b"): 2, ("a", "c"): 1, ("b", "a"): 1, ("b", "c"): 1, ("c", "b"): 1}
+    assert {r.item: r.total for r in totals.collect()} == {"a": 4, "b": 4, "c": 1}
+
+
 def test_customer_counts_form_pairs_after_their_shuffle(seqs, capsys):
     co.grouped_pair_counts(seqs, "customer_id").explain()
     plan = capsys.readouterr().out
