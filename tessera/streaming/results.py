Read a stream's only batch without merging it (pair_counts_stream)

Symptom: The pair count stream shuffled ten times what it read.
Evidence: On 230,000 histories, 11 of 78 MB shuffled removed repeated histories, 59 MB added up pair counts, and 8 MB merged batches when the result was read, although there was only one.
Fix: Return the rows of a single batch as they are, since it has one row for each key. Later batches are merged as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 762 -> 563 s, shuffle 0.96 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2504 -> 1797 s, shuffle 2.42 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 1 GB of input CPU 676 -> 531 s, shuffle 0.96 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -20,11 +20,14 @@ FULL_EVERY = 50
 def read_result(spark: SparkSession, output: str, schema: str, keys: Sequence[str]) -> DataFrame:
     """The result at ``output`` as of its newest version, one row for each key; empty before the first."""
     versions = read_keyed_table(spark, f"{output}/versions", "is_full boolean, batch bigint")
-    newest = versions.agg(F.max("batch"), F.max(F.when(F.col("is_full"), F.col("batch")))).first() if versions else None
+    newest = versions.agg(F.max("batch"), F.max(F.when(F.col("is_full"), F.col("batch"))), F.count("batch")).first() \
+        if versions else None
     if newest is None or newest[0] is None:
         return spark.createDataFrame([], schema)
     rows = spark.read.schema(f"{schema}, batch bigint").parquet(f"{output}/changes").where(
         F.col("batch").between(newest[1] or 0, newest[0]))
+    if newest[2] == 1:  # the only batch so far has one row for each key
+        return rows.drop("batch")
     values = [name for name in rows.columns if name not in (*keys, "batch")]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("latest"))
     return latest.select(*keys, "latest.*")

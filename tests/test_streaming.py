@@ -80,3 +80,15 @@ def test_batches_write_changed_keys_and_readers_see_whole_versions(spark, scratc
     write(spark.createDataFrame([("a", 9)], schema), 3)  # delivered again
     spark.createDataFrame([("z", 1)], schema).write.parquet(f"{scratch}/changes/batch=4")  # not finished
     assert now() == {"a": 5, "b": 2, "c": 1}
+
+
+def test_a_single_batch_is_read_without_a_shuffle(spark, scratch, capsys):
+    schema, keys = streams.WORD_COUNTS
+    write = write_changes(scratch, schema, keys)
+    write(spark.createDataFrame([("a", 1), (None, 2)], schema), 0)
+    result = read_result(spark, scratch, schema, keys)
+    result.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert result.columns == ["word", "n"] and {r.word: r.n for r in result.collect()} == {"a": 1, None: 2}
+    write(spark.createDataFrame([("a", 3)], schema), 1)
+    assert {r.word: r.n for r in read_result(spark, scratch, schema, keys).collect()} == {"a": 3, None: 2}
