Add widely followed items to scores as whole arrays (customer_next_items)

Symptom: Scoring the suggestions took as long in Python as forming the pairs took in Spark.
Evidence: A profile of the scoring shows four fifths of its time in joining the lists of followers and adding them up by position.
Fix: An item that most others follow keeps one share for each name, where that takes no more memory than its list. Such arrays are added directly; other items are added as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 864 -> 674 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 37 -> 25 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4208 -> 2895 s, shuffle 1.63 -> 1.63 GB, spill 1.17 -> 1.10 GB, read 1.11 -> 1.11 GB, longest task 121 -> 93 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 935 -> 682 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 40 -> 28 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Shares in one block; each takes 12 bytes in a task.
+# Shares in one block, and the bytes that each takes in a task at most.
 BLOCK_SHARES = 4_000_000
+SHARE_BYTES = 12
 
 
 def owned_items(seqs: DataFrame) -> DataFrame:
@@ -29,10 +30,17 @@ def _best_of(shares: pa.Table, k: int):
     owned, follows = (shares.column(name).combine_chunks().dictionary_encode() for name in ("item", "neighbor"))
     order = np.argsort(owned.indices.to_numpy(), kind="stable")
     rows = {item: row for row, item in enumerate(owned.dictionary.to_pylist())}
-    ends = np.cumsum(np.bincount(owned.indices.to_numpy(), minlength=len(rows)))
+    sizes = np.bincount(owned.indices.to_numpy(), minlength=len(rows))
+    ends = np.cumsum(sizes)
     neighbors = follows.indices.to_numpy()[order].astype(np.int32)
     freqs = shares.column("freq").to_numpy()[order]
     names = follows.dictionary.to_pylist()
+    # An item followed by most names gets an array with a share for each name, which is faster to add and no larger.
+    is_full = sizes * SHARE_BYTES >= len(names) * freqs.itemsize
+    full = {row: np.bincount(neighbors[ends[row] - sizes[row]:ends[row]], freqs[ends[row] - sizes[row]:ends[row]], len(names))
+            for row in np.flatnonzero(is_full).tolist()}
+    listed = np.repeat(~is_full, sizes)
+    neighbors, freqs, ends = neighbors[listed], freqs[listed], np.cumsum(np.where(is_full, 0, sizes))
     numbers = {name: number for number, name in enumerate(names)}
     # Place of each neighbour in code-point order, for ties.
     place = np.argsort(np.argsort(np.array([name.encode() for name in names], object)))
@@ -42,11 +50,18 @@ def _best_of(shares: pa.Table, k: int):
             customers, items, scores = [], [], []
             for customer, own in zip(batch.column("customer_id").to_pylist(), batch.column("items").to_pylist()):
                 # Items are added up in one order, so that equal baskets get equal scores.
-                known = [slice(ends[row - 1] if row else 0, ends[row]) for row in sorted(rows[i] for i in own if i in rows)]
+                known = sorted(rows[i] for i in own if i in rows)
                 if not known:
                     continue
-                total = np.bincount(np.concatenate([neighbors[part] for part in known]),
-                                    np.concatenate([freqs[part] for part in known]), len(names)).round(9)
+                total = np.zeros(len(names))
+                for row in known:
+                    if row in full:
+                        total += full[row]
+                parts = [slice(ends[row - 1] if row else 0, ends[row]) for row in known if row not in full]
+                if parts:
+                    total += np.bincount(np.concatenate([neighbors[part] for part in parts]),
+                                         np.concatenate([freqs[part] for part in parts]), len(names))
+                total = total.round(9)
                 total[[numbers[i] for i in own if i in numbers]] = 0
                 best = np.flatnonzero(total > 0)
                 if len(best) > k:

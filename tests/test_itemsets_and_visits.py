@@ -63,6 +63,16 @@ def test_suggestions_in_blocks_are_the_same(spark, data_root, monkeypatch):
     assert sorted(suggestions.suggest_items(owned, shares).collect()) == sorted(whole) and whole
 
 
+def test_suggestions_are_the_same_with_shares_listed_or_in_full(spark, data_root, monkeypatch):
+    seqs = cooccurrence._sequences(spark, f"{data_root}/sf0.001")
+    owned, shares = suggestions.owned_items(seqs), co.relative_freq_pairs(seqs).cache()
+    found = []
+    for size in (0, 12, 10**9):  # no item, some items and all items in full
+        monkeypatch.setattr(suggestions, "SHARE_BYTES", size)
+        found.append(sorted(suggestions.suggest_items(owned, shares).collect()))
+    assert found[0] == found[1] == found[2] != []
+
+
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_visits_match_sql(spark, data_root, tables):
     folder = f"{data_root}/{tables}"
